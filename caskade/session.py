@@ -14,8 +14,11 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "caskade", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
-    """Session with adaptive execution on, UTC time and no web UI."""
+                  checkpoint_dir: str | None = None, driver_memory: str | None = "8g") -> SparkSession:
+    """Session with adaptive execution on, UTC time and no web UI.
+
+    ``driver_memory`` applies only when this call starts the JVM (local mode).
+    """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
@@ -25,6 +28,8 @@ def build_session(app_name: str = "caskade", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:

@@ -15,12 +15,16 @@ from caskade.schema import CHECKED_COLUMNS, FEATURE_BOUNDS, FEATURES, LABEL, REF
 def deduplicate_samples(samples: DataFrame) -> DataFrame:
     """One row per sample_id: its latest delivery, ties by the smallest source_file.
 
-    A grouped ``min_by`` folds repeats on the map side before the shuffle, so a
-    sample delivered many times never gathers in one task. Values are copied
+    Rows still tied are compared on their remaining values (NULL first), so
+    the pick is deterministic even when such rows differ. A grouped
+    ``min_by`` folds repeats on the map side before the shuffle, so a sample
+    delivered many times never gathers in one task. Values are copied
     unchanged, NaN included.
     """
     cols = [c for c in samples.columns if c != "sample_id"]
-    order = F.struct((-epoch_micros("received_at")).alias("k"), F.col("source_file").alias("f"))
+    rest = [c for c in cols if c not in ("received_at", "source_file")]
+    order = F.struct((-epoch_micros("received_at")).alias("k"), F.col("source_file").alias("f"),
+                     F.struct(*rest).alias("r"))
     return (samples.groupBy("sample_id")
             .agg(F.min_by(F.struct(*cols), order).alias("_row"))
             .select("sample_id", *[F.col(f"_row.{c}").alias(c) for c in cols]))

@@ -90,3 +90,96 @@ def registry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model versions with production metrics."""
     return history.registry_report(read_table(spark, tables_dir, "model_registry"), _runs(spark, tables_dir),
                                    _metrics(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what each history query returns.
+LATEST_METRIC_CTE = """
+latest_metric AS (
+  SELECT run_id, metric_name, arg_max(metric_value, (created_at, metric_id)) AS metric_value
+  FROM metric_log GROUP BY run_id, metric_name
+)"""
+
+RUN_LIST_SQL = f"""
+WITH {LATEST_METRIC_CTE}
+SELECT r.run_id, r.dag_id AS experiment_name, r.training_start_time AS start_time,
+       r.training_status AS status,
+       max(CASE WHEN m.metric_name = 'r2_score' THEN m.metric_value END) AS r2_score,
+       max(CASE WHEN m.metric_name = 'rmse' THEN m.metric_value END) AS rmse,
+       max(CASE WHEN m.metric_name = 'mae' THEN m.metric_value END) AS mae,
+       max(CASE WHEN m.metric_name = 'mse' THEN m.metric_value END) AS mse
+FROM training_runs r LEFT JOIN latest_metric m USING (run_id)
+GROUP BY ALL
+"""
+
+PERFORMANCE_TREND_SQL = f"""
+SELECT run_id, start_time, r2_score, rmse FROM ({RUN_LIST_SQL})
+WHERE r2_score IS NOT NULL AND rmse IS NOT NULL ORDER BY start_time, run_id
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT row_number() OVER (ORDER BY start_time DESC, run_id DESC)::INTEGER AS position, run_id, start_time,
+       experiment_name, status, r2_score, rmse
+FROM ({RUN_LIST_SQL}) ORDER BY start_time DESC, run_id DESC LIMIT 5
+"""
+
+PRODUCTION_RUNS_SQL = """
+SELECT r.run_id, r.model_name, r.model_version, r.deployment_stage, r.training_end_time,
+       coalesce(avg(CASE WHEN m.metric_name = 'r2_score' THEN m.metric_value END), 0) AS r2_score,
+       coalesce(avg(CASE WHEN m.metric_name = 'rmse' THEN m.metric_value END), 0) AS rmse,
+       coalesce(avg(CASE WHEN m.metric_name = 'mae' THEN m.metric_value END), 0) AS mae
+FROM training_runs r LEFT JOIN metric_log m USING (run_id)
+WHERE r.deployment_stage = 'production' AND r.training_status = 'completed'
+GROUP BY ALL
+"""
+
+LATEST_PRODUCTION_MODEL_SQL = f"""
+SELECT model_name, run_id, model_version, training_end_time, r2_score, rmse, mae FROM ({PRODUCTION_RUNS_SQL})
+QUALIFY row_number() OVER (PARTITION BY model_name
+                           ORDER BY training_end_time DESC NULLS LAST, run_id DESC) = 1
+"""
+
+RECENT_TASK_EVENTS_SQL = """
+SELECT e.event_id, e.dag_id, e.task_id, e.event_type, e.event_message, e.notification_sent, e.created_at,
+       count(n.notification_id) AS notification_count
+FROM task_log e LEFT JOIN notices n USING (event_id)
+WHERE e.created_at > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 7 DAY
+  AND e.created_at <= TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY ALL ORDER BY e.created_at DESC, e.event_id DESC
+"""
+
+MODEL_PERFORMANCE_COMPARISON_SQL = """
+SELECT m.metric_id, r.model_name, r.run_id, r.model_version, r.deployment_stage, r.training_end_time,
+       m.metric_name, m.metric_value,
+       rank() OVER (PARTITION BY r.model_name, m.metric_name ORDER BY m.metric_value DESC)::INTEGER
+         AS performance_rank
+FROM training_runs r JOIN metric_log m USING (run_id)
+WHERE r.training_status = 'completed' AND m.metric_name IN ('r2_score', 'rmse', 'mae', 'accuracy')
+"""
+
+LATEST_RUN_METRICS_SQL = f"""
+SELECT run_id, r.model_name, start_time, r2_score, rmse, mae, mse
+FROM ({RUN_LIST_SQL}) l JOIN training_runs r USING (run_id)
+WHERE r.model_name LIKE '%rf%'
+ORDER BY start_time DESC, run_id DESC LIMIT 1
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+WITH {LATEST_METRIC_CTE},
+newest AS (SELECT run_id FROM training_runs ORDER BY training_start_time DESC, run_id DESC LIMIT 1)
+SELECT (SELECT count(*) FROM training_runs) AS total_runs,
+       (SELECT metric_value FROM latest_metric JOIN newest USING (run_id) WHERE metric_name = 'r2_score')
+         AS latest_r2,
+       (SELECT count(*) FROM model_registry WHERE lower(stage) = 'production') AS production_versions,
+       (SELECT count(*) FROM wine_samples) AS dataset_rows
+"""
+
+REGISTRY_REPORT_SQL = f"""
+WITH {LATEST_METRIC_CTE}
+SELECT g.model_name, g.version, lower(g.stage) AS stage, g.run_id, g.creation_time,
+       CASE WHEN lower(g.stage) = 'production' AND r.run_id IS NOT NULL THEN
+         (SELECT metric_value FROM latest_metric l WHERE l.run_id = g.run_id AND metric_name = 'r2_score') END
+         AS r2_score,
+       CASE WHEN lower(g.stage) = 'production' AND r.run_id IS NOT NULL THEN
+         (SELECT metric_value FROM latest_metric l WHERE l.run_id = g.run_id AND metric_name = 'rmse') END AS rmse
+FROM model_registry g LEFT JOIN training_runs r USING (run_id)
+"""

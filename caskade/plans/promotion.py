@@ -47,3 +47,59 @@ def stage_transitions(spark: SparkSession, tables_dir: str, mode: str = "direct"
         TrackingStore(spark, store).write_snapshot("model_registry", updated,
                                                    f"{mode}-" + batch_id(registry, "run_id"))
     return moves
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the registry queries return.
+_PAIR_CTE = """
+latest AS (SELECT run_id, metric_name, arg_max(metric_value, (created_at, metric_id)) AS v
+           FROM metric_log GROUP BY ALL),
+chal AS (SELECT model_name, arg_max(run_id, (training_end_time IS NOT NULL, training_end_time, run_id)) AS c
+         FROM training_runs WHERE training_status = 'completed' GROUP BY model_name),
+champ AS (SELECT model_name, arg_max(run_id, version) AS b FROM model_registry
+          WHERE lower(stage) = 'production' GROUP BY model_name)"""
+
+PROMOTION_GATE_SQL = f"""
+WITH {_PAIR_CTE},
+p AS (
+  SELECT chal.model_name, c AS challenger_run_id, b AS champion_run_id,
+         (SELECT v FROM latest WHERE run_id = c AND metric_name = 'r2_score') AS challenger_r2,
+         (SELECT v FROM latest WHERE run_id = b AND metric_name = 'r2_score') AS champion_r2,
+         (SELECT v FROM latest WHERE run_id = c AND metric_name = 'rmse') AS challenger_rmse,
+         (SELECT v FROM latest WHERE run_id = b AND metric_name = 'rmse') AS champion_rmse
+  FROM chal LEFT JOIN champ USING (model_name))
+SELECT *,
+  CASE WHEN challenger_r2 IS NULL OR challenger_rmse IS NULL THEN false
+       WHEN champion_run_id IS NULL THEN true
+       ELSE challenger_r2 >= coalesce(champion_r2, 0) AND challenger_rmse <= coalesce(champion_rmse, 'inf'::DOUBLE)
+  END AS promote,
+  CASE WHEN challenger_r2 IS NULL OR challenger_rmse IS NULL THEN 'error'
+       WHEN champion_run_id IS NULL THEN 'promote'
+       WHEN challenger_r2 >= coalesce(champion_r2, 0) AND challenger_rmse <= coalesce(champion_rmse, 'inf'::DOUBLE)
+         THEN 'promote' ELSE 'keep' END AS decision
+FROM p
+"""
+
+MODEL_COMPARISONS_SQL = f"""
+WITH {_PAIR_CTE},
+pair AS (SELECT model_name, c, b FROM chal JOIN champ USING (model_name)),
+names AS (SELECT model_name, c, b, metric_name FROM pair JOIN latest ON latest.run_id = pair.c
+          UNION SELECT model_name, c, b, metric_name FROM pair JOIN latest ON latest.run_id = pair.b)
+SELECT model_name, c AS new_run_id, b AS baseline_run_id, names.metric_name AS metric_compared,
+       coalesce(ln.v, 0) AS new_metric_value, coalesce(lb.v, 0) AS baseline_metric_value,
+       CASE WHEN (names.metric_name IN ('rmse', 'mse', 'mae') AND coalesce(ln.v, 0) <= coalesce(lb.v, 0))
+              OR (names.metric_name NOT IN ('rmse', 'mse', 'mae') AND coalesce(ln.v, 0) >= coalesce(lb.v, 0))
+            THEN 'better' ELSE 'worse' END AS comparison_result,
+       CASE WHEN coalesce(lb.v, 0) = 0 THEN NULL
+            ELSE (coalesce(ln.v, 0) - lb.v) / lb.v * 100 END AS improvement_percentage
+FROM names LEFT JOIN latest ln ON ln.run_id = c AND ln.metric_name = names.metric_name
+LEFT JOIN latest lb ON lb.run_id = b AND lb.metric_name = names.metric_name
+"""
+
+STAGE_TRANSITIONS_SQL = """
+WITH reg AS (SELECT DISTINCT model_name, version, lower(stage) AS stage FROM model_registry),
+t AS (SELECT *, max(version) OVER (PARTITION BY model_name) AS top FROM reg)
+SELECT model_name, version, stage AS old_stage,
+       CASE WHEN version = top THEN 'production' WHEN stage = 'production' THEN 'archived' ELSE stage END
+         AS new_stage
+FROM t WHERE new_stage <> old_stage
+"""

@@ -84,3 +84,90 @@ def workflow_health(spark: SparkSession, tables_dir: str,
 def notification_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery outcomes per notification channel."""
     return monitoring.notification_delivery_summary(read_table(spark, tables_dir, "notices"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the serving queries return.
+LABELLED_CTE = """
+labelled AS (
+  SELECT DISTINCT ON (prediction_id) * FROM prediction_log
+  WHERE status = 'ok' AND predicted_quality IS NOT NULL AND actual_quality IS NOT NULL
+)"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT model_name,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN var_pop(actual_quality) = 0 THEN CASE WHEN avg(power(actual_quality - predicted_quality, 2)) = 0
+                                                       THEN 1.0 ELSE 0.0 END
+            ELSE 1 - avg(power(actual_quality - predicted_quality, 2)) / var_pop(actual_quality) END AS r2_score,
+       avg(power(actual_quality - predicted_quality, 2)) AS mse,
+       sqrt(avg(power(actual_quality - predicted_quality, 2))) AS rmse,
+       avg(abs(actual_quality - predicted_quality)) AS mae, count(*) AS test_samples
+FROM labelled GROUP BY model_name
+"""
+
+PREDICTION_ERRORS_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT prediction_id, actual_quality::DOUBLE AS actual, predicted_quality AS predicted,
+       actual_quality - predicted_quality AS error, abs(actual_quality - predicted_quality) AS absolute_error,
+       power(actual_quality - predicted_quality, 2) AS squared_error
+FROM labelled
+"""
+
+PREDICTION_SAMPLE_SQL = f"""
+SELECT prediction_id, actual, predicted, absolute_error FROM ({PREDICTION_ERRORS_SQL})
+ORDER BY prediction_id LIMIT 5
+"""
+
+SERVED_MODEL_ERROR_SQL = """
+WITH ok AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log WHERE status = 'ok'),
+t AS (SELECT *, predicted_quality IS NOT NULL AND actual_quality IS NOT NULL
+               AND actual_at <= TIMESTAMP '2026-07-01 00:00:00' AS lab FROM ok)
+SELECT model_name, predicted_at::DATE AS day, count(*) FILTER (WHERE lab) AS n,
+       avg(abs(actual_quality - predicted_quality)) FILTER (WHERE lab) AS mae,
+       sqrt(avg(power(actual_quality - predicted_quality, 2)) FILTER (WHERE lab)) AS rmse,
+       avg(predicted_quality) FILTER (WHERE lab) AS mean_predicted,
+       avg(actual_quality) FILTER (WHERE lab) AS mean_actual,
+       count(*) FILTER (WHERE lab) / count(*) AS labelled_share
+FROM t GROUP BY ALL
+"""
+
+PREDICTION_MONITORING_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log)
+SELECT run_id, date_trunc('hour', predicted_at) AS window_start, count(*) AS prediction_count,
+       avg(latency_ms) AS avg_latency_ms, count(*) FILTER (WHERE status <> 'ok') AS error_count,
+       avg(abs(actual_quality - predicted_quality)) FILTER (WHERE status = 'ok') AS mae,
+       sqrt(avg(power(actual_quality - predicted_quality, 2)) FILTER (WHERE status = 'ok')) AS rmse
+FROM p GROUP BY ALL
+"""
+
+RETRAINING_DUE_SQL = """
+SELECT model_name, max(training_end_time) FILTER (WHERE training_status = 'completed') AS last_end_time,
+       last_end_time IS NULL OR TIMESTAMP '2026-07-01 00:00:00' - last_end_time >= INTERVAL 6 HOUR AS due,
+       CASE WHEN last_end_time IS NULL THEN 'no_run'
+            WHEN TIMESTAMP '2026-07-01 00:00:00' - last_end_time >= INTERVAL 6 HOUR THEN 'stale'
+            ELSE 'fresh' END AS reason
+FROM training_runs GROUP BY model_name
+"""
+
+WORKFLOW_HEALTH_SQL = """
+SELECT dag_id, count(*) AS runs, count(*) FILTER (WHERE state = 'success') / count(*) AS success_rate,
+       avg((epoch_us(end_date) - epoch_us(start_date)) / 1e6) AS mean_duration_seconds,
+       count(*) FILTER (WHERE state IN ('failed', 'upstream_failed')) AS failed,
+       count(*) FILTER (WHERE state IN ('running', 'up_for_retry')) AS pending
+FROM task_runs
+WHERE start_date > TIMESTAMP '2026-06-29 12:00:00' - INTERVAL 1 HOUR AND start_date <= TIMESTAMP '2026-06-29 12:00:00'
+GROUP BY dag_id
+"""
+
+NOTIFICATION_DELIVERY_SUMMARY_SQL = """
+SELECT channel, count(*) AS total, count(*) FILTER (WHERE status = 'sent') AS sent,
+       count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'pending') AS pending,
+       CASE WHEN count(*) FILTER (WHERE status IN ('sent', 'failed')) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE status = 'failed') / count(*) FILTER (WHERE status IN ('sent', 'failed'))
+       END AS failure_rate,
+       avg(retry_count) AS mean_retry_count,
+       quantile_cont((epoch_us(sent_at) - epoch_us(created_at)) / 1e6, 0.5) FILTER (WHERE status = 'sent' AND sent_at IS NOT NULL)
+         AS median_seconds_to_send
+FROM notices GROUP BY channel
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # Ship these helpers to Python workers by value, so workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +40,7 @@ def _normal_two_sided(z: pd.Series) -> pd.Series:
                  else math.erfc(abs(v) / math.sqrt(2.0))).astype("float64")
 
 
-normal_two_sided_p = pandas_udf(_normal_two_sided, "double")
+normal_two_sided_p = pandas_udf(_normal_two_sided, DoubleType())
 normal_two_sided_p.__doc__ = "Two-sided standard normal tail 2 * (1 - Phi(|z|))."
 
 
@@ -88,7 +89,7 @@ def _gamma_q(a: float, x: float) -> float:
     return min(1.0, math.exp(log_front) * h)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_p_value(stat: pd.Series, dof: pd.Series) -> pd.Series:
     """Upper tail of the chi-square distribution, vectorised over a result table."""
     out = [chi2_upper_tail(float(s), float(d)) if pd.notna(s) and pd.notna(d) else np.nan

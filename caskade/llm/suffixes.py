@@ -70,6 +70,8 @@ def repeated_starts(data: np.ndarray, wanted: np.ndarray, length: int) -> np.nda
 
     ``length`` is a multiple of 8 and every wanted place has that many bytes.
     """
+    if not wanted.any():
+        return wanted.copy()
     order = sorted_suffixes(data, wanted, length)
     same = common_prefixes(data, order, length) >= length
     out = np.zeros(len(data), bool)

@@ -5,11 +5,12 @@ the ring by k, ranks it for coordinate k, so two permutations give the whole
 signature (Li & Li, C-MinHash). Documents that agree in a band of coordinates
 are candidates; a link needs the stated Jaccard similarity of the full sets.
 
-Equal sets collapse to one representative before banding. In a band bucket
-each member is compared with a few pivots, not with every other member; what
-a bucket still holds of different groups is compared with further pivots until
-nothing is open. So large groups cost a few comparisons a member, and no pair
-of a bucket that could join two groups is left out.
+Equal sets collapse to one representative before banding. The members of a band
+bucket are first compared with its smallest one only, which joins most near
+copies at one comparison each. In buckets that still hold several groups, the
+members outside the largest group are then compared with all others, in blocks
+of bounded size. So no pair that could join two groups is left out, and the
+members of a large group are never compared with each other.
 """
 
 from __future__ import annotations
@@ -18,18 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskade.llm.components import connected_components, written
+from caskade.llm.grouped import whole_groups
 from caskade.llm.textbytes import mix64, shingles, text_blocks, utf8_buffer, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75  # of the union that two sets must share
 # 32 bands of 4 coordinates miss a pair of similarity 0.75 with a chance of 5 in a million.
 BANDS, ROWS = 32, 4
-# Pivots that the members of an open bucket are compared with at a time.
-PIVOTS = 16
+# Members of a bucket outside its largest group, and others, that meet in one task.
+BLOCK_ROWS = 2048
 
 _RING_PART = 1 << 16  # shingles ranked at a time, to stay in the processor's cache
 
@@ -134,8 +136,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
             .mapInArrow(run, "src long, dst long"))
 
 
+def _linked_groups(percent: int, width: int):
+    """Links between different groups inside a task: members that ask against those that don't, or all against all."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, "task", 256):
+            found = [(hashes, np.diff(starts)) for _, _, hashes, starts in shingle_sets(rows.column("text").combine_chunks(), width)]
+            hashes, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+            first = np.concatenate(([0], np.cumsum(sizes)))
+            ids, groups = rows.column("rep").to_numpy(), rows.column("component").to_numpy()
+            asks = rows.column("asks").to_numpy(zero_copy_only=False)
+            out = [(np.zeros(0, np.int64),) * 2]
+            for i, j in zip(bounds[:-1], bounds[1:], strict=True):
+                names, shingle = np.unique(hashes[first[i]:first[j]], return_inverse=True)
+                starts, held = first[i:j] - first[i], np.zeros(len(names), np.int64)
+                others = ~asks[i:j] if not asks[i:j].all() else asks[i:j]
+                for row in np.flatnonzero(asks[i:j]):
+                    own = shingle[starts[row]:starts[row] + sizes[i + row]]
+                    held[own] = 1
+                    both = np.add.reduceat(held[shingle], starts)
+                    held[own] = 0
+                    near = 100 * both >= percent * (len(own) + sizes[i:j] - both)
+                    near = np.flatnonzero(near & others & (groups[i:j] != groups[i + row]))
+                    out.append((np.full(len(near), ids[i + row]), ids[i + near]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["src", "dst"])
+    return run
+
+
+def _open_tasks(members: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+    """Members of buckets that hold several groups, dealt to the tasks that compare them."""
+    named = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
+        "bucket", "rep", F.coalesce("component", "rep").alias("component"))
+    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    several = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"),
+        (F.sum("n") - F.max("n")).alias("outside")).filter("outside > 0")
+    count = lambda n: F.ceil(F.col(n) / block_rows)
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    asks = F.col("component") != F.col("largest")
+    dealt = named.join(several, "bucket").select(
+        "*", asks.alias("outer"), F.pmod(F.xxhash64("rep"), F.when(asks, count("outside")).otherwise(count("inside"))).alias("block"))
+    # (block of outer members, what it meets, number of that block, whether the row asks there)
+    task = lambda outer, kind, other, ask: F.struct(outer.alias("a"), F.lit(kind).alias("kind"), other.alias("b"), ask.alias("asks"))
+    own, yes, no = F.col("block"), F.lit(True), F.lit(False)
+    with_inner = F.transform(numbers(count("inside")), lambda k: task(own, "inner", k, yes))
+    with_outer = F.transform(numbers(count("outside")), lambda k: task(F.least(own, k), "outer", F.greatest(own, k), own <= k))
+    inner = F.transform(numbers(count("outside")), lambda k: task(k, "inner", own, no))
+    return dealt.withColumn("at", F.explode(F.when(F.col("outer"), F.concat(with_inner, with_outer)).otherwise(inner))).select(
+        F.xxhash64("bucket", "at.a", "at.kind", "at.b").alias("task"), "rep", "component", "at.asks")
+
+
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                    width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+                    width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per document: id, n_shingles and component, the smallest id reachable over links (itself included).
 
     Documents link when their sets of distinct ``width``-word shingles share
@@ -154,33 +206,12 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     texts = written(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                     .join(wanted, "id", "left_semi"), "candidates")
 
-    tried = members.filter("rep > low").select(F.col("rep").alias("src"), F.col("low").alias("dst")).distinct()
-    links = written(_confirmed(tried, texts, width, percent), "confirmed")
-    groups = connected_components(links)
-    first, ranked = 1, None
-    while True:
-        named = (members if ranked is None else ranked).join(groups.withColumnRenamed("id", "rep"), "rep", "left") \
-            .withColumn("component", F.coalesce("component", "rep"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
-            .filter("a < b").select("bucket")
-        still = named.join(mixed, "bucket", "left_semi")
-        if ranked is None:
-            # A bucket of two has had its one pair compared.
-            order = Window.partitionBy("bucket").orderBy("rep")
-            still = still.filter("n > 2").withColumn("place", F.row_number().over(order))
-        else:
-            still = still.filter(F.col("n") > first)
-        ranked = written(still.select("bucket", "rep", "n", "place", "component"), "open")
-        if ranked.isEmpty():
-            break
-        pivots = ranked.filter(F.col("place").between(first + 1, first + PIVOTS)).select(
-            "bucket", F.col("rep").alias("dst"), F.col("place").alias("at"), F.col("component").alias("theirs"))
-        tried = (ranked.join(pivots, "bucket").filter("place > at and component <> theirs")
-                 .select(F.col("rep").alias("src"), "dst").distinct())
-        links = written(links.unionByName(_confirmed(tried, texts, width, percent)), "confirmed")
-        groups = connected_components(links)
-        first += PIVOTS
-        ranked = ranked.drop("component")
+    stars = members.filter("rep > low").select(F.col("rep").alias("src"), F.col("low").alias("dst")).distinct()
+    links = written(_confirmed(stars, texts, width, percent), "confirmed")
+    tasks = written(_open_tasks(members, connected_components(links), block_rows), "open")
+    more = (tasks.join(texts.withColumnRenamed("id", "rep"), "rep").repartition("task").sortWithinPartitions("task")
+            .select("task", "rep", "component", "asks", "text").mapInArrow(_linked_groups(percent, width), "src long, dst long"))
+    groups = connected_components(links.unionByName(more))
     reps = same.select("set_key", "rep").join(groups.withColumnRenamed("id", "rep"), "rep", "left")
     return (marks.select("id", "n_shingles", "set_key")
             .join(reps.select("set_key", F.coalesce("component", "rep").alias("component")), "set_key", "left")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Bytes that the known pieces of one worker may take before they are let go.
-STORE_BYTES = 100_000_000
+STORE_BYTES = 200_000_000
 _ENTRY_BYTES = 190
 # Characters encoded together.
 _BLOCK_CHARS = 1 << 20

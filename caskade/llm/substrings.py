@@ -154,16 +154,18 @@ def _repeats(length: int):
 
 def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH,
                           stretches_each: int = STRETCHES, whole_characters: bool = False) -> DataFrame:
-    """Per document: its other columns, id, n_bytes, removed (ascending byte ranges ``from``, ``to``) and kept.
+    """Per document: id, n_bytes, removed (ascending byte ranges ``from``, ``to``), kept (the other bytes) and row.
 
     A byte goes if it lies in a string of ``length`` bytes (a multiple of 8,
     at least 40) that also starts at another place of any text, the same one
     included. Texts are judged as they came, as UTF-8. Null texts are empty,
     rows with a null id are left out, and ids are taken to be unique. A cut
     may fall inside a character, so ``kept`` is binary; ``whole_characters``
-    keeps such characters whole.
+    keeps such characters whole. ``row`` is a struct of the document's other
+    columns, whatever their names.
     """
-    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in (id_col, text_col)]).alias("others")
+    others = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
+    others = (F.struct(*others) if others else F.lit(None).cast("int")).alias("row")
     texts = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), others)
     found = texts.filter(F.octet_length("text") >= length).select("id", "text").mapInArrow(
@@ -176,7 +178,7 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str =
                        (parts > 1).alias("split")).alias("stretch"))
     lists = shared.groupBy("id").agg(F.collect_list("stretch").alias("stretches"))
     # With the same columns here and at the end, both joins read the texts from one shuffle.
-    pieces = texts.join(lists, "id").select("id", "text", "stretches", "others").mapInArrow(
+    pieces = texts.join(lists, "id").select("id", "text", "stretches", "row").mapInArrow(
         _cut_out(length), "task long, split boolean, id long, start int, piece binary")
     ranges = pieces.repartition("task").sortWithinPartitions("task").mapInArrow(
         _repeats(length), "id long, from int, to int, mark binary")
@@ -185,5 +187,4 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     ranges = ranges.withColumn("seen", F.count(F.lit(1)).over(Window.partitionBy(own))).filter(
         "id is not null and (mark is null or seen > 1)")
     cuts = ranges.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
-    kept = without_ranges(texts.join(cuts, "id", "left"), whole_characters)
-    return kept.select("others.*", "id", "n_bytes", "removed", "kept").drop("_")
+    return without_ranges(texts.join(cuts, "id", "left"), whole_characters).select("id", "n_bytes", "removed", "kept", "row")

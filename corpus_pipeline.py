@@ -16,10 +16,22 @@ from caskade.llm.components import written
 from caskade.sources.tables import read_table
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the other columns as one, so that none of them clashes with a new column."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _with_text(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of :func:`_wrapped` with ``text`` as it is now, in the columns of ``docs``."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return texts.select(*[new[c].alias(c) if c in new else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit_severity(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_severity(docs, model).filter(~F.col("toxic")).select(*docs.columns)
+    return toxicity.score_severity(_wrapped(docs), model).filter(~F.col("toxic")).select(
+        *[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,16 +42,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the strings of 200 bytes that occur more than once; characters stay whole."""
-    left = substrings.drop_repeated_strings(docs, whole_characters=True)
-    text = F.col("kept").cast("string")
-    return left.withColumnsRenamed({"id": "doc_id"}).withColumns(
-        {"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    left = substrings.drop_repeated_strings(_wrapped(docs), whole_characters=True)
+    return _with_text(left.select(F.col("kept").cast("string").alias("text"), F.col("row.row").alias("row")), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with every secret replaced by a mark."""
-    masked = secrets.redact(secrets.find_secrets(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _with_text(secrets.redact(secrets.find_secrets(_wrapped(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caskade.operators import drift
-from caskade.sources.store import TrackingStore
+from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 
 END_OF_SPAN = datetime.datetime(2026, 7, 1)
@@ -59,11 +59,10 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_drift_events(spark: SparkSession, tables_dir: str, as_of: datetime.datetime = END_OF_SPAN,
                      store: str | None = None) -> DataFrame:
-    """Drift event rows per arrived file; appended to the store's data_drift_events table when given."""
+    """Drift event rows per arrived file; appended to the store's data_drift_events table."""
     events = drift.log_drift_events(_samples(spark, tables_dir), as_of)
-    if store:
-        TrackingStore(spark, store).append_new("data_drift_events", events,
-                                               ["dataset", "feature_name", "drift_metric", "detection_timestamp"])
+    open_store(spark, store).append_new("data_drift_events", events,
+                                           ["dataset", "feature_name", "drift_metric", "detection_timestamp"])
     return events
 
 

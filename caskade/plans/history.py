@@ -122,22 +122,6 @@ SELECT row_number() OVER (ORDER BY start_time DESC, run_id DESC)::INTEGER AS pos
 FROM ({RUN_LIST_SQL}) ORDER BY start_time DESC, run_id DESC LIMIT 5
 """
 
-PRODUCTION_RUNS_SQL = """
-SELECT r.run_id, r.model_name, r.model_version, r.deployment_stage, r.training_end_time,
-       coalesce(avg(CASE WHEN m.metric_name = 'r2_score' THEN m.metric_value END), 0) AS r2_score,
-       coalesce(avg(CASE WHEN m.metric_name = 'rmse' THEN m.metric_value END), 0) AS rmse,
-       coalesce(avg(CASE WHEN m.metric_name = 'mae' THEN m.metric_value END), 0) AS mae
-FROM training_runs r LEFT JOIN metric_log m USING (run_id)
-WHERE r.deployment_stage = 'production' AND r.training_status = 'completed'
-GROUP BY ALL
-"""
-
-LATEST_PRODUCTION_MODEL_SQL = f"""
-SELECT model_name, run_id, model_version, training_end_time, r2_score, rmse, mae FROM ({PRODUCTION_RUNS_SQL})
-QUALIFY row_number() OVER (PARTITION BY model_name
-                           ORDER BY training_end_time DESC NULLS LAST, run_id DESC) = 1
-"""
-
 RECENT_TASK_EVENTS_SQL = """
 SELECT e.event_id, e.dag_id, e.task_id, e.event_type, e.event_message, e.notification_sent, e.created_at,
        count(n.notification_id) AS notification_count
@@ -147,15 +131,6 @@ WHERE e.created_at > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 7 DAY
 GROUP BY ALL ORDER BY e.created_at DESC, e.event_id DESC
 """
 
-MODEL_PERFORMANCE_COMPARISON_SQL = """
-SELECT m.metric_id, r.model_name, r.run_id, r.model_version, r.deployment_stage, r.training_end_time,
-       m.metric_name, m.metric_value,
-       rank() OVER (PARTITION BY r.model_name, m.metric_name ORDER BY m.metric_value DESC)::INTEGER
-         AS performance_rank
-FROM training_runs r JOIN metric_log m USING (run_id)
-WHERE r.training_status = 'completed' AND m.metric_name IN ('r2_score', 'rmse', 'mae', 'accuracy')
-"""
-
 LATEST_RUN_METRICS_SQL = f"""
 SELECT run_id, r.model_name, start_time, r2_score, rmse, mae, mse
 FROM ({RUN_LIST_SQL}) l JOIN training_runs r USING (run_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caskade.operators import quality
-from caskade.sources.store import TrackingStore
+from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 
 
@@ -29,10 +29,9 @@ def feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_statistics_by_file(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Per-file statistics; appended to the store's feature_statistics table when a store is given."""
+    """Per-file statistics; appended to the store's feature_statistics table."""
     stats = quality.feature_statistics_by_file(_samples(spark, tables_dir))
-    if store:
-        TrackingStore(spark, store).append_new("feature_statistics", stats, ["source_file", "feature"])
+    open_store(spark, store).append_new("feature_statistics", stats, ["source_file", "feature"])
     return stats
 
 

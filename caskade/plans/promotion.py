@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caskade.operators import promotion
-from caskade.sources.store import TrackingStore, batch_id
+from caskade.sources.store import open_store, batch_id
 from caskade.sources.tables import read_table
 
 
 def register_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Next registry versions for newly completed runs; appended to the registry when a store is given."""
+    """Next registry versions for newly completed runs; appended to the registry."""
     out = promotion.register_versions(read_table(spark, tables_dir, "run_updates"),
                                       read_table(spark, tables_dir, "training_runs"),
                                       read_table(spark, tables_dir, "model_registry"))
-    if store:
-        TrackingStore(spark, store).append_new("model_versions", out, ["run_id"])
+    open_store(spark, store).append_new("model_versions", out, ["run_id"])
     return out
 
 
@@ -27,25 +26,23 @@ def promotion_gate(spark: SparkSession, tables_dir: str, policy: str = "strict")
 
 
 def model_comparisons(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Challenger against champion per metric; appended to the comparison table when a store is given."""
+    """Challenger against champion per metric; appended to the comparison table."""
     out = promotion.model_comparisons(read_table(spark, tables_dir, "training_runs"),
                                       read_table(spark, tables_dir, "metric_log"),
                                       read_table(spark, tables_dir, "model_registry"))
-    if store:
-        TrackingStore(spark, store).append_new("model_comparisons", out,
-                                               ["new_run_id", "baseline_run_id", "metric_compared"])
+    open_store(spark, store).append_new("model_comparisons", out,
+                                           ["new_run_id", "baseline_run_id", "metric_compared"])
     return out
 
 
 def stage_transitions(spark: SparkSession, tables_dir: str, mode: str = "direct",
                       store: str | None = None) -> DataFrame:
-    """Stage changes under ``mode``; the updated registry is written as a snapshot when a store is given."""
+    """Stage changes under ``mode``; the updated registry is written as a snapshot."""
     registry = read_table(spark, tables_dir, "model_registry")
     moves = promotion.stage_transitions(registry, mode)
-    if store:
-        updated = promotion.apply_stage_transitions(registry, moves)
-        TrackingStore(spark, store).write_snapshot("model_registry", updated,
-                                                   f"{mode}-" + batch_id(registry, "run_id"))
+    updated = promotion.apply_stage_transitions(registry, moves)
+    open_store(spark, store).write_snapshot("model_registry", updated,
+                                               f"{mode}-" + batch_id(registry, "run_id"))
     return moves
 
 

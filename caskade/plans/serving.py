@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskade.operators import metrics, monitoring
-from caskade.sources.store import TrackingStore
+from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 
 END_OF_SPAN = datetime.datetime(2026, 7, 1)
@@ -44,28 +44,26 @@ def served_model_error(spark: SparkSession, tables_dir: str, as_of: datetime.dat
 
 
 def prediction_monitoring(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Hourly serving health per run; appended to the store's model_monitoring table when given."""
+    """Hourly serving health per run; appended to the store's model_monitoring table."""
     out = monitoring.prediction_monitoring(_log(spark, tables_dir))
-    if store:
-        TrackingStore(spark, store).append_new("model_monitoring", out, ["run_id", "window_start"])
+    open_store(spark, store).append_new("model_monitoring", out, ["run_id", "window_start"])
     return out
 
 
 def ab_experiment(spark: SparkSession, tables_dir: str, control: str = "quality_rf",
                   treatment: str = "quality_gb", start: datetime.datetime = datetime.datetime(2026, 3, 1),
                   days: int = 7, store: str | None = None) -> DataFrame:
-    """Seven-day control/treatment comparison; the result is recorded when a store is given."""
+    """Seven-day control/treatment comparison; the result is recorded."""
     out = monitoring.ab_experiment(_log(spark, tables_dir), control, treatment, start, days)
-    if store:
-        name = f"{control}_vs_{treatment}_{start:%Y%m%d}"
-        record = out.groupBy().agg(
-            F.to_json(F.collect_list(F.struct(*out.columns))).alias("results"),
-            F.first("winner").alias("winner")).select(
-            F.lit(name).alias("experiment_name"), F.lit(control).alias("control_model"),
-            F.lit(treatment).alias("treatment_model"), F.lit(start).alias("start_date"),
-            F.lit(start + datetime.timedelta(days=days)).alias("end_date"),
-            F.lit("completed").alias("status"), "winner", "results")
-        TrackingStore(spark, store).append_new("ab_experiments", record, ["experiment_name"])
+    name = f"{control}_vs_{treatment}_{start:%Y%m%d}"
+    record = out.groupBy().agg(
+        F.to_json(F.collect_list(F.struct(*out.columns))).alias("results"),
+        F.first("winner").alias("winner")).select(
+        F.lit(name).alias("experiment_name"), F.lit(control).alias("control_model"),
+        F.lit(treatment).alias("treatment_model"), F.lit(start).alias("start_date"),
+        F.lit(start + datetime.timedelta(days=days)).alias("end_date"),
+        F.lit("completed").alias("status"), "winner", "results")
+    open_store(spark, store).append_new("ab_experiments", record, ["experiment_name"])
     return out
 
 

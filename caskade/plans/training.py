@@ -18,7 +18,7 @@ from caskade.plans.requests import KNOWN_MODELS, request_verdicts
 from caskade.schema import CHECKED_COLUMNS, DEFAULT_SEED, FEATURES, LABEL, REFERENCE_FILE
 from caskade.session import scratch_path
 from caskade.sources.requests import read_feature_records as parse_records
-from caskade.sources.store import TrackingStore
+from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 from caskade.operators.quality import validate_ranges
 
@@ -72,18 +72,30 @@ def list_saved_models(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
              .select("path", "length"))
-    name = F.regexp_extract(F.col("path"), re.escape(base) + r"/([^/]+)/", 1)
-    return (files.groupBy(name.alias("name")).agg(F.sum("length").alias("size_bytes"))
+    # The scheme may be spelled differently in listed paths, so only the folder's own name is looked for.
+    name = F.regexp_extract(F.col("path"), "/" + re.escape(base.rsplit("/", 1)[-1]) + r"/([^/]+)/", 1)
+    is_model = F.max(F.col("path").contains("/metadata/").cast("int")) == 1
+    return (files.groupBy(name.alias("name")).agg(F.sum("length").alias("size_bytes"), is_model.alias("is_model"))
+            .filter("is_model and name <> ''")
             .select("name", F.concat(F.lit(base + "/"), F.col("name")).alias("path"), "size_bytes"))
 
 
+def model_artifact_listing(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save both scoring models, then list what the model folder holds."""
+    root = model_dir or scratch_path(spark, "models")
+    for kind, model in serving_models(spark, tables_dir).items():
+        models.save_model(model, f"{root.rstrip('/')}/{MODEL_KINDS[kind]}")
+    return list_saved_models(spark, root)
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                    seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit the forest on all eligible rows, save, reload, and score the rows with both models."""
+                    seed: int = DEFAULT_SEED, store: str | None = None) -> DataFrame:
+    """Fit the forest on all eligible rows, save, reload, and score the rows with both; records the saved models."""
     rows = eligible(spark, tables_dir).cache()
     model = models.fit(rows, "rf", seed=seed)
     root = model_dir or scratch_path(spark, "models")
     path = models.save_model(model, f"{root.rstrip('/')}/{MODEL_NAMES['rf']}")
+    open_store(spark, store).write_snapshot("saved_models", list_saved_models(spark, root), uuid.uuid4().hex)
     reloaded = models.load_model(path)
     before = models.predict(model, rows, out="predicted_before")
     after = models.predict(reloaded, rows, out="predicted_after")
@@ -112,10 +124,9 @@ def batch_predict(spark: SparkSession, tables_dir: str, fitted: dict | None = No
     records, _ = parse_records(read_table(spark, tables_dir, "score_requests"))
     valid = validate_ranges(records).filter("valid")
     known = valid.filter(F.col("model_name").isin(*KNOWN_MODELS)).withColumn("model_used", F.col("model_name"))
-    if store:
-        unknown = valid.filter(~F.col("model_name").isin(*KNOWN_MODELS)).select(
-            "request_id", "record_index", "model_name", F.lit("unknown_model").alias("reason"))
-        TrackingStore(spark, store).append_new("unknown_model_records", unknown, ["request_id", "record_index"])
+    unknown = valid.filter(~F.col("model_name").isin(*KNOWN_MODELS)).select(
+        "request_id", "record_index", "model_name", F.lit("unknown_model").alias("reason"))
+    open_store(spark, store).append_new("unknown_model_records", unknown, ["request_id", "record_index"])
     fitted = fitted or serving_models(spark, tables_dir)
     return score_by_model(known, fitted, ["request_id", "record_index"]).select(
         "request_id", "record_index", "model_used", "prediction")
@@ -133,15 +144,14 @@ def accepted_records(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score_requests_job(spark: SparkSession, tables_dir: str, fitted: dict | None = None,
                        out: str | None = None) -> DataFrame:
-    """Parse, validate and score stored requests; predictions and rejections are written when ``out`` is given."""
+    """Parse, validate and score stored requests; predictions and rejections are written."""
     records, rejected = accepted_records(read_table(spark, tables_dir, "score_requests"))
     fitted = fitted or serving_models(spark, tables_dir)
     scored = score_by_model(records, fitted, ["request_id", "record_index", "received_at"]).select(
         "request_id", "record_index", "received_at", "model_used", "prediction")
-    if out:
-        ts = TrackingStore(spark, out)
-        ts.append_new("predictions", scored, ["request_id", "record_index"])
-        ts.append_new("rejected_requests", rejected, ["request_id"])
+    ts = open_store(spark, out)
+    ts.append_new("predictions", scored, ["request_id", "record_index"])
+    ts.append_new("rejected_requests", rejected, ["request_id"])
     return scored
 
 
@@ -213,7 +223,7 @@ def train_job(spark: SparkSession, tables_dir: str, mode: str = "compare", store
     if mode not in ("rf", "gb", "compare"):
         raise ValueError(f"unknown mode {mode!r}")
     kinds = ["rf", "gb"] if mode == "compare" else [mode]
-    ts = TrackingStore(spark, store or scratch_path(spark, "tracking"))
+    ts = open_store(spark, store)
     samples = read_table(spark, tables_dir, "wine_samples")
     registry = read_table(spark, tables_dir, "model_registry")
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
@@ -235,12 +245,15 @@ def train_job(spark: SparkSession, tables_dir: str, mode: str = "compare", store
     except Exception:
         _record_runs(spark, ts, run_ids, now, time.time() - started, "failed")
         raise
-    top = registry.groupBy("model_name").agg(F.max("version").alias("v"))
+    stored = ts.read("model_versions")
+    versions = registry.select("model_name", "version")
+    if stored is not None:
+        versions = versions.unionByName(stored.select("model_name", "version"))
+    top = versions.groupBy("model_name").agg(F.max("version").alias("v"))
     out = []
     for kind, model, params, cv_score, m in results:
         name = MODEL_NAMES[kind]
-        current = top.filter(F.col("model_name") == name).first()
-        version = (current["v"] if current else 0) + 1
+        version = (top.filter(F.col("model_name") == name).agg(F.max("v")).first()[0] or 0) + 1
         run_id = run_ids[kind]
         models.save_model(model, f"{ts.root}/models/{name}/{version}")
         metrics = {k: m[k] for k in ("r2_score", "rmse", "mae", "mse")} | {"cv_score": cv_score}
@@ -263,7 +276,7 @@ def train_job(spark: SparkSession, tables_dir: str, mode: str = "compare", store
 def _record_runs(spark, ts, run_ids, start, duration, status):
     end = start + datetime.timedelta(seconds=duration)
     rows = [(rid, "train_job", f"train_{kind}", start, MODEL_NAMES[kind], None, MODEL_KINDS[kind], "spark-mllib",
-             status, duration if status == "completed" else None, start,
+             status, duration, start,
              end if status == "completed" else None, False, None, start, end)
             for kind, rid in run_ids.items()]
     schema = ("run_id string, dag_id string, task_id string, execution_date timestamp_ntz, model_name string, "

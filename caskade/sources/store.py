@@ -12,60 +12,67 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from caskade.session import scratch_path
 
 
 class TrackingStore:
-    """Parquet tables ``<root>/<table>`` (appended) and ``<root>/<table>/snapshot=<id>`` (replaced)."""
+    """Parquet tables under one root: appended rows in ``<table>/rows``, replaced ones in ``<table>/snapshots/<n>-<id>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Folder of the table's appended rows."""
+        return f"{self.root}/{table}/rows"
 
-    def _exists(self, path: str) -> bool:
+    def _folder(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+    def _is_written(self, path: str) -> bool:
+        files, marker = self._folder(f"{path}/_SUCCESS")
+        return files.exists(marker)
+
+    def _snapshots(self, table: str) -> list[str]:
+        """Complete snapshots, in the order in which they were written."""
+        base = f"{self.root}/{table}/snapshots"
+        files, folder = self._folder(base)
+        names = sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+        return [f"{base}/{name}" for name in names if self._is_written(f"{base}/{name}")]
 
     def read(self, table: str) -> DataFrame | None:
-        """The appended table, or None when nothing was written yet."""
-        path = self.path(table)
-        if not self._exists(path):
-            return None
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append the rows whose ``key`` is not stored yet; returns the rows written."""
+        """The appended rows, or None when no append has completed yet."""
+        return self.spark.read.parquet(self.path(table)) if self._is_written(self.path(table)) else None
+
+    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose ``key`` is not stored yet."""
         current = self.read(table)
         fresh = rows if current is None else rows.join(current.select(*key).distinct(), list(key), "left_anti")
-        fresh = fresh.select(*rows.columns)
-        fresh.write.mode("append").parquet(self.path(table))
-        return fresh
+        fresh.select(*rows.columns).write.mode("append").parquet(self.path(table))
 
     def write_snapshot(self, table: str, rows: DataFrame, snapshot_id: str) -> str:
-        """Write ``rows`` as snapshot ``snapshot_id`` unless it exists; returns its path."""
-        path = f"{self.path(table)}/snapshot={snapshot_id}"
-        if not self._exists(f"{path}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(path)
+        """Write ``rows`` as the table's newest snapshot unless ``snapshot_id`` is complete; returns its path."""
+        done = self._snapshots(table)
+        for path in done:
+            if path.rsplit("/", 1)[1].partition("-")[2] == snapshot_id:
+                return path
+        last = int(done[-1].rsplit("/", 1)[1].partition("-")[0]) if done else 0
+        path = f"{self.root}/{table}/snapshots/{last + 1:012d}-{snapshot_id}"
+        rows.write.mode("overwrite").parquet(path)
         return path
 
     def latest_snapshot(self, table: str) -> DataFrame | None:
-        """The snapshot whose id sorts last, or None."""
-        jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return None
-        names = sorted(s.getPath().getName() for s in fs.listStatus(base)
-                       if s.getPath().getName().startswith("snapshot="))
-        return self.spark.read.parquet(f"{self.path(table)}/{names[-1]}") if names else None
+        """The snapshot written last, or None."""
+        done = self._snapshots(table)
+        return self.spark.read.parquet(done[-1]) if done else None
+
+
+def open_store(spark: SparkSession, root: str | None) -> TrackingStore:
+    """The store under ``root``, or a new one in the session's scratch folder."""
+    return TrackingStore(spark, root or scratch_path(spark, "tracking"))
 
 
 def batch_id(rows: DataFrame, key: str) -> str:

@@ -39,11 +39,7 @@ CASES = {
     "runs_table": (history.runs_table, history.RUN_LIST_SQL, ["run_id"], False, None),
     "performance_trend": (history.performance_trend, history.PERFORMANCE_TREND_SQL, ["run_id"], True, None),
     "recent_runs": (history.recent_runs, history.RECENT_RUNS_SQL, ["position"], True, None),
-    "latest_production_model": (history.latest_production_model, history.LATEST_PRODUCTION_MODEL_SQL,
-                                ["model_name"], False, None),
     "recent_task_events": (history.recent_task_events, history.RECENT_TASK_EVENTS_SQL, ["event_id"], True, None),
-    "model_performance_comparison": (history.model_performance_comparison, history.MODEL_PERFORMANCE_COMPARISON_SQL,
-                                     ["metric_id"], False, None),
     "latest_run_metrics": (history.latest_run_metrics, history.LATEST_RUN_METRICS_SQL, ["run_id"], False, None),
     "overview_kpis": (history.overview_kpis, history.OVERVIEW_KPIS_SQL, ["total_runs"], False, None),
     "registry_report": (history.registry_report, history.REGISTRY_REPORT_SQL, ["model_name", "version"], False, None),

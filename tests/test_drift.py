@@ -33,7 +33,7 @@ def _psi(a, b, bins=10):
     lo, hi = min(a.min(), b.min()), max(a.max(), b.max())
     if hi == lo:
         return 0.0
-    edges = [lo + i * ((hi - lo) / bins) for i in range(1, bins)]
+    edges = [lo + i * (hi - lo) / bins for i in range(1, bins)]
     ba = np.array([sum(x >= e for e in edges) for x in a])
     bb = np.array([sum(x >= e for e in edges) for x in b])
     ra = np.bincount(ba, minlength=bins) / len(a) + 1e-10

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caskade.llm.tokens import between_blanks, encoded_runs, stored_tokenizer, tokenizer_path
+from caskade.llm.tokens import encoded_runs, lower_between_blanks, stored_tokenizer, tokenizer_path
 from caskade.session import scratch_path
 
 SEQUENCE_TOKENS = 4096
@@ -29,7 +29,7 @@ def token_stream(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     """Per document: doc_id, ids (little-endian 32-bit, with ``end_id``), n_tokens, task, and tokens before it there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_path(folder, vocabulary)
-        tokenizer = stored_tokenizer((path,), lambda: Tokenizer.from_file(path), between_blanks)
+        tokenizer = stored_tokenizer((path,), lambda: Tokenizer.from_file(path), lower_between_blanks)
         task, before, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for i, j, ids in encoded_runs(batch.column(1), tokenizer):

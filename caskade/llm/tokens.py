@@ -29,6 +29,13 @@ def between_blanks(text: str) -> list[str]:
     return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
+def lower_between_blanks(text: str) -> list[str]:
+    """The same for tokenizers that lower-case, so that a word is one piece in either case."""
+    if "<|" not in text:  # the names of special tokens count only as they are written
+        text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")  # ASCII letters only
+    return between_blanks(text)
+
+
 class StoredTokenizer:
     """A tokenizer that looks up pieces it has encoded before; ids are little-endian 32-bit integers in bytes."""
 

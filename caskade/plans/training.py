@@ -23,6 +23,8 @@ from caskade.sources.tables import read_table
 from caskade.operators.quality import validate_ranges
 
 MODEL_KINDS = {"rf": "random_forest", "gb": "gradient_boosting"}
+# Folder names under which the two scoring models are saved together.
+_SAVED_NAMES = {"rf": "RandomForest", "gb": "GradientBoosting"}
 MODEL_NAMES = {"rf": "quality_rf", "gb": "quality_gb"}
 
 
@@ -84,7 +86,7 @@ def model_artifact_listing(spark: SparkSession, tables_dir: str, model_dir: str
     """Fit and save both scoring models, then list what the model folder holds."""
     root = model_dir or scratch_path(spark, "models")
     for kind, model in serving_models(spark, tables_dir).items():
-        models.save_model(model, f"{root.rstrip('/')}/{MODEL_KINDS[kind]}")
+        models.save_model(model, f"{root.rstrip('/')}/{_SAVED_NAMES[kind]}")
     return list_saved_models(spark, root)
 
 

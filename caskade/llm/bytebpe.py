@@ -22,6 +22,9 @@ from caskade.llm.tokens import encoded_runs, stored_tokenizer, tokenizer_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Less than usual, as workers that decode often run beside those that encode.
+_STORE_BYTES = 120_000_000
+
 # White space as the split pattern has it; Python's own class also has the separators 1C to 1F.
 _BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Pieces with all characters but white space taken as one kind: the split pattern never joins two of them.
@@ -70,7 +73,7 @@ def encode(docs: DataFrame, text_col: str = "text", vocabulary: str = "byte_bpe_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_path(folder, vocabulary)
-        tokenizer = stored_tokenizer((path, "bytes"), lambda: rank_tokenizer(read_ranks(path)), _PIECES.findall)
+        tokenizer = stored_tokenizer((path, "bytes"), lambda: rank_tokenizer(read_ranks(path)), _PIECES.findall, _STORE_BYTES)
         lengths = np.array([len(t) for t in read_ranks(path)]) if offsets else None
         for batch in batches:
             for i, j, found in encoded_runs(batch.column(len(rest)), tokenizer):

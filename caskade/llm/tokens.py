@@ -39,8 +39,8 @@ def lower_between_blanks(text: str) -> list[str]:
 class StoredTokenizer:
     """A tokenizer that looks up pieces it has encoded before; ids are little-endian 32-bit integers in bytes."""
 
-    def __init__(self, tokenizer: Tokenizer, cut: Cutter):
-        self.tokenizer, self.cut = tokenizer, cut
+    def __init__(self, tokenizer: Tokenizer, cut: Cutter, room: int = STORE_BYTES):
+        self.tokenizer, self.cut, self.room = tokenizer, cut, room
         self.known: dict[str, bytes] = {"": b""}
         self.size = 0
 
@@ -66,7 +66,7 @@ class StoredTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if self.size > STORE_BYTES:
+        if self.size > self.room:
             self.known, self.size = {"": b""}, 0
         cut = [self.cut(text) for text in texts]
         new = set().union(*cut).difference(self.known)
@@ -78,11 +78,11 @@ class StoredTokenizer:
 _loaded: dict[tuple, StoredTokenizer] = {}
 
 
-def stored_tokenizer(key: tuple, make: Callable[[], Tokenizer], cut: Cutter) -> StoredTokenizer:
+def stored_tokenizer(key: tuple, make: Callable[[], Tokenizer], cut: Cutter, room: int = STORE_BYTES) -> StoredTokenizer:
     """The worker's tokenizer of this key, made at first use."""
     if key not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        _loaded[key] = StoredTokenizer(make(), cut)
+        _loaded[key] = StoredTokenizer(make(), cut, room)
     return _loaded[key]
 
 

@@ -4,19 +4,20 @@ Drift tests and exact quantiles need cumulative counts over the sorted
 distinct values of each column. All columns are unpivoted into one long
 table, so one aggregation and one shuffle serve every column. Repeated
 values collapse into value counts before any ordering, so a value held by a
-large share of rows costs one row. Running totals then run inside
-equal-width value buckets of each group with the bucket offsets broadcast,
-so no group is sorted in a single task.
+large share of rows costs one row. Running totals then run inside value
+buckets cut at each group's own quantiles, so no large group is sorted in a
+single task and far outliers don't make the buckets uneven.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskade.functions.columns import nan_to_null
+from caskade.session import saved
 
 # Distinct values one bucket of a running total should hold at most.
 VALUES_PER_BUCKET = 1_000_000
@@ -43,17 +44,13 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     next row's order value is added as ``next_value``.
     """
     groups = list(group_cols)
-    stats = df.groupBy(*groups).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"),
-                                    F.count(F.lit(1)).alias("_distinct"))
-    stats = stats.withColumn("_nb", F.greatest(F.lit(1), F.ceil(
-        F.col("_distinct") / F.lit(values_per_bucket))).cast("long"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(
-        F.col("_nb") - 1,
-        F.floor((F.col(order_col) - F.col("_lo")) / width * F.col("_nb")).cast("long"))
-    ).otherwise(F.lit(0).cast("long"))
-    keyed = (df.join(F.broadcast(stats.select(*groups, "_lo", "_hi", "_nb")), groups)
-             .withColumn("_b", bucket).drop("_lo", "_hi", "_nb"))
+    df = saved(df, "running-totals")
+    n_buckets = max(1, -(-df.count() // values_per_bucket))
+    cuts = F.percentile_approx(order_col, [i / n_buckets for i in range(1, n_buckets + 1)])
+    large = F.count(F.lit(1)) > values_per_bucket
+    bounds = df.groupBy(*groups).agg(F.when(large, cuts).alias("_cuts"))
+    bucket = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(order_col))), F.lit(0))
+    keyed = df.join(bounds, groups).withColumn("_b", F.greatest(bucket, F.lit(0))).drop("_cuts")
     totals = keyed.groupBy(*groups, "_b").agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sum_cols], F.min(order_col).alias("_bmin"))
     prior = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -63,7 +60,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
         F.lead("_bmin").over(Window.partitionBy(*groups).orderBy("_b")).alias("_next_bmin"))
     inside = Window.partitionBy(*groups, "_b").orderBy(order_col, *tiebreak)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = keyed.join(F.broadcast(offsets), [*groups, "_b"])
+    out = keyed.join(offsets, [*groups, "_b"])
     out = out.withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.sum(c).over(upto) for c in sum_cols})
     if with_next:
         out = out.withColumn("next_value", F.coalesce(F.lead(order_col).over(inside),
@@ -79,26 +76,17 @@ def exact_quantiles(longf: DataFrame, group_cols: Sequence[str], probs: dict[str
     distributed running totals; no group's values are collected in one place.
     """
     groups = list(group_cols)
-    counts = longf.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    cum = running_totals(counts, groups, "value", ["cnt"])
-    n = counts.groupBy(*groups).agg(F.sum("cnt").alias("_n"))
-    targets = []
-    for name, q in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(q))
-        targets.append(n.select(*groups, F.lit(name).alias("_q"), pos.alias("_pos"),
-                                F.floor(pos).alias("_r"), F.lit("lo").alias("_side")))
-        targets.append(n.select(*groups, F.lit(name).alias("_q"), pos.alias("_pos"),
-                                F.ceil(pos).alias("_r"), F.lit("hi").alias("_side")))
-    tgt = targets[0]
-    for t in targets[1:]:
-        tgt = tgt.unionByName(t)
-    hit = (cum.join(F.broadcast(tgt), groups)
-           .filter((F.col("cum_cnt") - F.col("cnt") <= F.col("_r")) & (F.col("_r") < F.col("cum_cnt"))))
-    picked = hit.groupBy(*groups, "_q").agg(
-        F.first("_pos").alias("_pos"),
-        F.max(F.when(F.col("_side") == "lo", F.col("value"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("value"))).alias("_vhi"))
-    frac = F.col("_pos") - F.floor(F.col("_pos"))
-    interp = picked.select(*groups, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
-                           .alias("_v"))
-    return interp.groupBy(*groups).pivot("_q", list(probs)).agg(F.first("_v"))
+    counts = saved(longf.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt")), "value-counts")
+    sizes = counts.groupBy(*groups).agg(F.sum("cnt").alias("_n"))
+    ranked = running_totals(counts, groups, "value", ["cnt"]).join(sizes, groups)
+    position = {name: (F.col("_n") - 1) * F.lit(float(q)) for name, q in probs.items()}
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("cum_cnt") - F.col("cnt") <= rank) & (rank < F.col("cum_cnt")), F.col("value")))
+
+    around = ranked.groupBy(*groups, "_n").agg(
+        *[value_at(F.floor(at)).alias(f"_below_{name}") for name, at in position.items()],
+        *[value_at(F.ceil(at)).alias(f"_above_{name}") for name, at in position.items()])
+    return around.select(*groups, *[
+        (F.col(f"_below_{name}") + (F.col(f"_above_{name}") - F.col(f"_below_{name}")) * (at - F.floor(at))).alias(name)
+        for name, at in position.items()])

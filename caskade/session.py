@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "caskade", master: str | None = None,
@@ -57,3 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/caskade/{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a scratch folder and read back, so that several later steps don't compute them again."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -69,7 +69,7 @@ def test_ks_per_file_matches_numpy(spark):
     cur = np.round(RNG.normal(0.5, 1, 80), 1)
     df = _table(spark, list(ref), list(cur))
     tagged = drift.tag_sides(df)
-    res = {r["_g"]: r["statistic"] for r in drift.ks_by_group(tagged, ["x"], drift.F.col("source_file")).collect()}
+    res = {r["_g"]: r["statistic"] for r in drift.ks_by_group(drift.value_counts(tagged, ["x"], drift.F.col("source_file"))).collect()}
     a_vals = cur[1::2]
     b_vals = cur[0::2]
     assert res["incoming/a.csv"] == pytest.approx(_ks(ref, a_vals), abs=1e-12)

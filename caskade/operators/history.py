@@ -173,3 +173,27 @@ def registry_report(registry: DataFrame, runs: DataFrame, metrics: DataFrame) ->
                          F.when(prod, F.col("r2_score")).alias("r2_score"),
                          F.when(prod, F.col("rmse")).alias("rmse")) \
         .orderBy(F.col("creation_time").desc(), "model_name", F.col("version").desc())
+
+
+def dataset_impact_report(datasets: DataFrame, links: DataFrame, runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per dataset version the runs that used it and the production models trained on it.
+
+    Every registration of a dataset stands for it; links to unknown datasets
+    or runs don't count. Links fold to one row per dataset and run first, so
+    repeated links to one run cost nothing later.
+    """
+    dataset = ["dataset_name", "dataset_version"]
+    ids = datasets.select(*dataset, F.col("registration_id").alias("dataset_id"))
+    trains = F.coalesce(F.lower("usage_type") == "train", F.lit(False))
+    used = (links.groupBy("dataset_id", "run_id").agg(F.max("created_at").alias("_at"), F.bool_or(trains).alias("_trains"))
+            .join(ids, "dataset_id").join(runs.select("run_id"), "run_id", "left_semi")
+            .groupBy(*dataset, "run_id").agg(F.max("_at").alias("_at"), F.bool_or("_trains").alias("_trains")))
+    usage = used.groupBy(*dataset).agg(F.count(F.lit(1)).alias("runs"), F.count_if("_trains").alias("train_runs"),
+                                       F.max("_at").alias("last_used_at"))
+    serving = registry.filter(F.lower("stage") == "production").select(
+        "run_id", F.concat_ws(":", "model_name", F.col("version").cast("string")).alias("_model")).distinct()
+    models = used.filter("_trains").join(serving, "run_id").groupBy(*dataset).agg(
+        F.sort_array(F.collect_set("_model")).alias("production_models"))
+    return ids.select(*dataset).distinct().join(usage, dataset, "left").join(models, dataset, "left").select(
+        *dataset, F.coalesce("runs", F.lit(0)).alias("runs"), F.coalesce("train_runs", F.lit(0)).alias("train_runs"),
+        "last_used_at", F.coalesce("production_models", F.array().cast("array<string>")).alias("production_models"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskade.functions.columns import latest_metric_values
+from caskade.functions.columns import epoch_micros, latest_metric_values
+from caskade.functions.distribution import running_totals
 from caskade.schema import LOWER_IS_BETTER
 
 
@@ -27,6 +28,54 @@ def champions(registry: DataFrame) -> DataFrame:
     return prod.groupBy("model_name").agg(F.max_by("run_id", "version").alias("champion_run_id"))
 
 
+def _next_versions(fresh: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry rows of new (model_name, run_id, creation_time): each name counts on from its highest version.
+
+    Runs without a time come first and ties go by run_id. Numbers are running
+    totals, so a name with most of the runs isn't numbered in one task.
+    """
+    top = registry.groupBy("model_name").agg(F.max("version").alias("_top"))
+    timed = fresh.select("model_name", "run_id", "creation_time", F.lit(1).alias("n"),
+                         F.coalesce(epoch_micros("creation_time"), F.lit(-(1 << 62))).alias("_at"))
+    return (running_totals(timed, ["model_name"], "_at", ["n"], tiebreak=["run_id"]).join(top, "model_name", "left")
+            .select("model_name", (F.coalesce("_top", F.lit(0)) + F.col("cum_n")).cast("int").alias("version"),
+                    F.lit("None").alias("stage"), "run_id", "creation_time"))
+
+
+def register_completed_runs(runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry, one row a version, with each completed run that its model name lacks added as the next version."""
+    stored = registry.dropDuplicates(["model_name", "version"])
+    done = runs.filter(F.col("training_status") == "completed").select(
+        "model_name", "run_id", F.col("training_end_time").alias("creation_time"))
+    fresh = done.join(registry.select("model_name", "run_id").distinct(), ["model_name", "run_id"], "left_anti")
+    return stored.unionByName(_next_versions(fresh, registry), allowMissingColumns=True)
+
+
+def deploy_promoted(registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The registry after :func:`promotion_gate`'s ``decisions``.
+
+    Of a promoted run its highest version under the name goes into production,
+    and the name's other production versions are archived; all else stays.
+    """
+    promoted = decisions.filter("promote").select("model_name", F.col("challenger_run_id").alias("run_id"))
+    winners = registry.join(promoted, ["model_name", "run_id"]).groupBy("model_name").agg(F.max("version").alias("_winner"))
+    stage = (F.when(F.col("version") == F.col("_winner"), "Production")
+             .when(F.col("_winner").isNotNull() & (F.lower("stage") == "production"), "Archived").otherwise(F.col("stage")))
+    return registry.join(winners, "model_name", "left").withColumn("stage", stage).select(*registry.columns)
+
+
+def deployment_notices(decisions: DataFrame) -> DataFrame:
+    """One pending chat message for each model name: deployed, or not improved."""
+    deployed = F.col("promote")
+    subject = F.when(deployed, "Model deployed").otherwise("Model not improved")
+    message = F.when(deployed, F.format_string("%s: run %s is now in production", "model_name", "challenger_run_id")) \
+        .otherwise(F.format_string("%s: run %s does not replace the production model", "model_name", "challenger_run_id"))
+    return decisions.select("model_name", F.col("challenger_run_id").alias("run_id"), F.lit("slack").alias("channel"),
+                            F.lit("default").alias("recipient"), subject.alias("subject"), message.alias("message"),
+                            F.lit("pending").alias("status"), F.lit(0).alias("retry_count"),
+                            F.localtimestamp().alias("created_at"))
+
+
 def register_versions(updates: DataFrame, runs: DataFrame, registry: DataFrame) -> DataFrame:
     """Each newly completed, unregistered run becomes the next version of its model name.
 
@@ -45,11 +94,7 @@ def register_versions(updates: DataFrame, runs: DataFrame, registry: DataFrame)
              .join(first_create, "run_id", "left")
              .withColumn("model_name", F.coalesce("_run_name", "_created_name"))
              .filter(F.col("model_name").isNotNull()))
-    top = registry.groupBy("model_name").agg(F.max("version").alias("_top"))
-    seq = F.row_number().over(Window.partitionBy("model_name").orderBy("creation_time", "run_id"))
-    return (named.join(top, "model_name", "left")
-            .select("model_name", (F.coalesce("_top", F.lit(0)) + seq).cast("int").alias("version"),
-                    F.lit("None").alias("stage"), "run_id", "creation_time"))
+    return _next_versions(named, registry)
 
 
 def _metric(latest: DataFrame, name: str, run_col: str, out: str) -> DataFrame:

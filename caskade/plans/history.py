@@ -53,6 +53,13 @@ def model_performance_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     return history.model_performance_comparison(_runs(spark, tables_dir), _metrics(spark, tables_dir))
 
 
+def dataset_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a bad delivery would reach: runs and production models per dataset version."""
+    return history.dataset_impact_report(
+        read_table(spark, tables_dir, "dataset_registry"), read_table(spark, tables_dir, "lineage_links"),
+        _runs(spark, tables_dir), read_table(spark, tables_dir, "model_registry"))
+
+
 def runs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run list."""
     return run_list(spark, tables_dir)
@@ -158,3 +165,16 @@ SELECT g.model_name, g.version, lower(g.stage) AS stage, g.run_id, g.creation_ti
          (SELECT metric_value FROM latest_metric l WHERE l.run_id = g.run_id AND metric_name = 'rmse') END AS rmse
 FROM model_registry g LEFT JOIN training_runs r USING (run_id)
 """
+
+DATASET_IMPACT_SQL = """
+WITH used AS (SELECT d.dataset_name, d.dataset_version, l.run_id, l.created_at, coalesce(lower(l.usage_type) = 'train', false) AS trains
+              FROM dataset_registry d JOIN lineage_links l ON l.dataset_id = d.registration_id
+              WHERE l.run_id IN (SELECT run_id FROM training_runs)),
+serving AS (SELECT run_id, model_name || ':' || version AS model FROM model_registry WHERE lower(stage) = 'production')
+SELECT dataset_name, dataset_version, count(DISTINCT used.run_id) AS runs,
+       count(DISTINCT used.run_id) FILTER (trains) AS train_runs, max(used.created_at) AS last_used_at,
+       coalesce(list_sort(list(DISTINCT model) FILTER (trains AND model IS NOT NULL)), []) AS production_models
+FROM (SELECT DISTINCT dataset_name, dataset_version FROM dataset_registry)
+LEFT JOIN used USING (dataset_name, dataset_version) LEFT JOIN serving ON serving.run_id = used.run_id
+GROUP BY ALL
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskade.operators import promotion
+from caskade.session import saved
 from caskade.sources.store import open_store, batch_id
 from caskade.sources.tables import read_table
 
@@ -46,6 +50,30 @@ def stage_transitions(spark: SparkSession, tables_dir: str, mode: str = "direct"
     return moves
 
 
+def deploy_models_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Register completed runs, put each name's newest run into production if it beats the champion, and announce it.
+
+    Returns the whole new registry. The store receives it, the comparisons of
+    challengers with champions, the run table with deployed runs marked, and
+    one notification per model name.
+    """
+    runs, metrics = read_table(spark, tables_dir, "training_runs"), read_table(spark, tables_dir, "metric_log")
+    stored = read_table(spark, tables_dir, "model_registry")
+    registry = saved(promotion.register_completed_runs(runs, stored), "registered")
+    decisions = saved(promotion.promotion_gate(runs, metrics, registry, "strict"), "decisions")
+    target, job = open_store(spark, store), uuid.uuid4().hex
+    deployed = target.write_snapshot("model_registry", promotion.deploy_promoted(registry, decisions), f"deploy-{job}")
+    target.append_new("model_comparisons", promotion.model_comparisons(runs, metrics, registry),
+                      ["new_run_id", "baseline_run_id", "metric_compared"])
+    promoted = decisions.filter("promote").select(F.col("challenger_run_id").alias("run_id"), F.lit(True).alias("promoted"))
+    marked = runs.join(promoted, "run_id", "left").withColumns({
+        "deployed": F.coalesce("promoted", "deployed"),
+        "deployment_stage": F.when(F.col("promoted"), "production").otherwise(F.col("deployment_stage"))})
+    target.write_snapshot("model_runs", marked.select(*runs.columns), f"deploy-{job}")
+    target.append_new("deployment_notices", promotion.deployment_notices(decisions), ["model_name", "run_id", "subject"])
+    return spark.read.parquet(deployed)
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the registry queries return.
 _PAIR_CTE = """
 latest AS (SELECT run_id, metric_name, arg_max(metric_value, (created_at, metric_id)) AS v
@@ -100,3 +128,32 @@ SELECT model_name, version, stage AS old_stage,
          AS new_stage
 FROM t WHERE new_stage <> old_stage
 """
+
+DEPLOY_MODELS_SQL = """
+WITH stored AS (SELECT DISTINCT ON (model_name, version) * FROM model_registry),
+fresh AS (SELECT model_name, run_id, training_end_time AS creation_time,
+                 row_number() OVER (PARTITION BY model_name ORDER BY training_end_time NULLS FIRST, run_id) AS n
+          FROM training_runs t WHERE training_status = 'completed' AND NOT EXISTS
+            (SELECT 1 FROM model_registry m WHERE m.model_name = t.model_name AND m.run_id = t.run_id)),
+registry AS (
+  SELECT model_name, version, stage, run_id, creation_time, description FROM stored
+  UNION ALL
+  SELECT model_name, (n + coalesce((SELECT max(version) FROM stored s WHERE s.model_name = fresh.model_name), 0))::INT,
+         'None', run_id, creation_time, NULL FROM fresh),
+latest AS (SELECT run_id, metric_name, arg_max(metric_value, (created_at, metric_id)) AS v FROM metric_log GROUP BY ALL),
+wide AS (SELECT run_id, max(v) FILTER (metric_name = 'r2_score') AS r2, max(v) FILTER (metric_name = 'rmse') AS rmse
+         FROM latest GROUP BY run_id),
+newest AS (SELECT model_name, arg_max(run_id, (training_end_time IS NOT NULL, training_end_time, run_id)) AS run_id
+           FROM training_runs WHERE training_status = 'completed' GROUP BY model_name),
+champion AS (SELECT model_name, arg_max(run_id, version) AS run_id FROM registry WHERE lower(stage) = 'production' GROUP BY model_name),
+promoted AS (
+  SELECT n.model_name, n.run_id FROM newest n JOIN wide a ON a.run_id = n.run_id
+  LEFT JOIN champion c ON c.model_name = n.model_name LEFT JOIN wide b ON b.run_id = c.run_id
+  WHERE a.r2 IS NOT NULL AND a.rmse IS NOT NULL
+    AND (c.run_id IS NULL OR (a.r2 >= coalesce(b.r2, 0) AND a.rmse <= coalesce(b.rmse, 'inf'::DOUBLE)))),
+winner AS (SELECT model_name, max(version) AS top FROM registry JOIN promoted USING (model_name, run_id) GROUP BY model_name)
+SELECT model_name, version,
+       CASE WHEN version = top THEN 'Production' WHEN top IS NOT NULL AND lower(stage) = 'production' THEN 'Archived'
+            ELSE stage END AS stage, run_id, creation_time, description
+FROM registry LEFT JOIN winner USING (model_name)
+"""

@@ -46,6 +46,9 @@ CASES = {
     "promotion_gate": (promotion.promotion_gate, promotion.PROMOTION_GATE_SQL, ["model_name"], False, None),
     "model_comparisons": (promotion.model_comparisons, promotion.MODEL_COMPARISONS_SQL,
                           ["model_name", "metric_compared"], False, None),
+    "deploy_models_job": (promotion.deploy_models_job, promotion.DEPLOY_MODELS_SQL, ["model_name", "version"], False, None),
+    "dataset_impact_report": (history.dataset_impact_report, history.DATASET_IMPACT_SQL,
+                              ["dataset_name", "dataset_version"], False, None),
     "stage_transitions": (promotion.stage_transitions, promotion.STAGE_TRANSITIONS_SQL,
                           ["model_name", "version"], False, None),
 }

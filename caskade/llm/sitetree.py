@@ -6,7 +6,9 @@ furniture, one whose content or make-up varies is what the pages are about;
 the entropy over the site's different pages measures it (after Yi, Liu & Li,
 2003). Branches of low importance are cut from each page, and so are those
 whose markup names them: menus, headers, footers, sidebars, notices, adverts,
-forms and reader comments.
+forms and reader comments. A name alone never cuts the article. One that may
+mean something else, as in "has-sidebar", doesn't cut the headline or most of
+the page either; such branches are left to the style tree.
 """
 
 from __future__ import annotations
@@ -33,12 +35,15 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd m
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are text or hold the article itself, so that repeated articles are no reason to cut them.
 _TEXT = frozenset("html body main article p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_FURNITURE = frozenset("head nav header footer aside form button select dialog menu iframe object svg canvas".split())
+_FURNITURE = frozenset("head nav footer aside button select dialog menu iframe object svg canvas".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo related search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
+# How surely markup names an element as furniture: a header can be the article's own, a loose name can mean another thing.
+_HEADER, _LOOSE, _PLAIN = 1, 2, 3
+_NAMED_TAGS = {"header": _HEADER, "form": _LOOSE, **dict.fromkeys(_FURNITURE, _PLAIN)}
 # An opening tag ends an open element of the same list.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -51,18 +56,73 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _WORDS = re.compile(r"[^a-z]+")
 
 
-def _style(tag: str, attributes: str) -> tuple[str, bool]:
-    """(step, furniture): the tag with its classes, and whether the markup names the element as furniture."""
-    furniture, classes = tag in _FURNITURE, ""
+def _named(value: str, role: bool) -> int:
+    """How surely a class, id or role names furniture; 0 if it doesn't."""
+    words = set(_WORDS.split(value)) - {""}
+    found = words & (_FURNITURE_ROLES if role else _FURNITURE_NAMES)
+    if not found:
+        return 0
+    if found == {"banner" if role else "header"}:
+        return _HEADER
+    return _LOOSE if value == "form" or (found != words and not value.startswith("comment")) else _PLAIN
+
+
+def _style(tag: str, attributes: str) -> tuple[str, int, bool]:
+    """(step, named, comment): the tag with its classes, how surely it is named as furniture, and if as a reader's comment."""
+    named, classes, comment = _NAMED_TAGS.get(tag, 0), "", False
     if attributes and "=" in attributes:
         for name, *values in _NAMES.findall(attributes):
-            value = "".join(values).lower()
+            value = "".join(values).lower().split()
             if name.lower() == "class":
-                classes = "." + ".".join(sorted(value.split()))
-            named = _FURNITURE_ROLES if name.lower() == "role" else _FURNITURE_NAMES
-            if tag not in ("html", "body", "main") and not named.isdisjoint(_WORDS.split(value)):
-                furniture = True
-    return tag + classes, furniture
+                classes = "." + ".".join(sorted(value))
+            named = max([named, *(_named(part, name.lower() == "role") for part in value)])
+            comment = comment or any(part.startswith("comment") for part in value)
+    return tag + classes, 0 if tag in ("html", "body", "main") else named, comment
+
+
+class _Elements:
+    """The elements of a page in order, each with its parent's place; the first stands for the page."""
+
+    def __init__(self) -> None:
+        self.parent, self.tag, self.path, self.named, self.main, self.articles = [0], [""], [""], [0], [False], []
+
+    def open(self, parent: int, tag: str, attributes: str) -> int:
+        step, named, comment = _style(tag, attributes)
+        article = tag == "main" or (tag == "article" and not comment)
+        if article:
+            self.articles.append(len(self.tag))
+        self.parent.append(parent)
+        self.tag.append(tag)
+        self.path.append(f"{self.path[parent]}/{step}")
+        self.named.append(0 if named == _HEADER and self.main[parent] else named)
+        self.main.append(article or self.main[parent])
+        return len(self.tag) - 1
+
+    def _around(self, places: list[int]) -> set[int]:
+        """These elements and all that hold them."""
+        found = {0}
+        for k in places:
+            while k not in found:
+                found.add(k)
+                k = self.parent[k]
+        return found
+
+    def furniture(self, chars: list[int]) -> list[bool]:
+        """Whether its name cuts each element, given the characters of text right in each."""
+        n, whole, plain = len(self.tag), list(chars), [False] * len(chars)
+        for k in range(1, n):
+            plain[k] = plain[self.parent[k]] or self.named[k] == _PLAIN
+        rest = [0 if p else c for p, c in zip(plain, chars, strict=True)]  # text that no plain name claims
+        for k in range(n - 1, 0, -1):
+            whole[self.parent[k]] += whole[k]
+            rest[self.parent[k]] += rest[k]
+        # The article is the longest one; inside plain furniture it may be a teaser, unless the page has little else.
+        articles = [k for k in self.articles if self.tag[k] == "article" and (not plain[k] or whole[k] >= rest[0])]
+        holds = self._around([k for k in self.articles if self.tag[k] == "main"]
+                             + sorted(articles, key=lambda k: (plain[k], -whole[k]))[:1])
+        headed = self._around([k for k in range(n) if self.tag[k] == "h1"])
+        return [self.named[k] > 0 and k not in holds
+                and (self.named[k] == _PLAIN or (k not in headed and 2 * rest[k] < rest[0])) for k in range(n)]
 
 
 def page_blocks(page: str, cut: frozenset[str] = frozenset()) -> list[tuple[str, bool, bool, str]]:
@@ -72,22 +132,22 @@ def page_blocks(page: str, cut: frozenset[str] = frozenset()) -> list[tuple[str,
     furniture and inside the paths in ``cut``; ``main`` is True inside an
     article or main element.
     """
-    blocks: list[tuple[str, bool, bool, str]] = []
-    stack = [("", "", True, False)]  # tag, path, kept, main
+    blocks: list[tuple[int, str]] = []
+    elements, stack = _Elements(), [0]
     pieces: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((*stack[-1][1:], text))
+            blocks.append((stack[-1], text))
         pieces.clear()
 
     def close(tags: set[str], inside: frozenset[str] = frozenset()) -> None:
         for k in range(len(stack) - 1, 0, -1):
-            if stack[k][0] in tags:
+            if elements.tag[stack[k]] in tags:
                 del stack[k:]
                 return
-            if stack[k][0] in inside:
+            if elements.tag[stack[k]] in inside:
                 return
 
     at = 0
@@ -108,21 +168,25 @@ def page_blocks(page: str, cut: frozenset[str] = frozenset()) -> list[tuple[str,
         elif tag not in _VOID:
             if tag in _ENDS:
                 close(_ENDS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
-            elif stack[-1][0] == "p":  # a block ends an open paragraph
+            elif elements.tag[stack[-1]] == "p":  # a block ends an open paragraph
                 stack.pop()
-            step, furniture = _style(tag, found[4])
-            _, path, kept, main = stack[-1]
-            path = f"{path}/{step}"
-            stack.append((tag, path, kept and not furniture and path not in cut, main or tag in ("article", "main")))
+            stack.append(elements.open(stack[-1], tag, found[4]))
     pieces.append(page[at:])
     close_block()
-    return blocks
+
+    chars = [0] * len(elements.tag)
+    for k, text in blocks:
+        chars[k] += len(text)
+    kept = [True] * len(chars)
+    for k, furniture in enumerate(elements.furniture(chars)):
+        kept[k] = kept[elements.parent[k]] and not furniture and elements.path[k] not in cut
+    return [(elements.path[k], kept[k], elements.main[k], text) for k, text in blocks]
 
 
 def main_text(page: str, cut: frozenset[str] = frozenset()) -> str:
     """The kept blocks of the article, or of the whole page if it marks none, one per line."""
     blocks = page_blocks(page, cut)
-    only_main = any(main for _, _, main, _ in blocks)
+    only_main = any(kept and main for _, kept, main, _ in blocks)
     return "\n".join(text for _, kept, main, text in blocks if kept and (main or not only_main))
 
 

@@ -81,6 +81,19 @@ def test_pages_lose_furniture(spark):
     assert found[51] == "Loose <text>" and found[52] == ""
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<div class="content-sidebar-wrap"><p>Long story</div><div class="sidebar">Links</div>', "Long story"),
+    ('<div class="layout has-sidebar"><ul class="menu"><li>A long list of links</ul><p>Story</div>', "Story"),
+    ('<div class="sidebar"><article><header><h2>Head</h2></header><p>Story</article></div>', "Head\nStory"),
+    ('<form id="page"><nav>Menu</nav><div class="entry-header"><h1>Head</h1></div><p>A story told</form>', "Head\nA story told"),
+    ('<p>A story told</p><aside><article>Teaser</article></aside><div class="site-footer">Foot</div>', "A story told"),
+    ('<p>Story</p><div id="comments"><article class="comment-body">A reader says more</article></div>', "Story"),
+])
+def test_names_do_not_cut_the_article(page, text):
+    # Pages are made up for the test.
+    assert sitetree.main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_pipeline_stages_keep_columns(spark, small_dir):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from caskade.llm.schemas import extended
 
-# Branches below this share of the highest possible entropy are cut, on sites with enough different pages to tell.
+# Branches below this share of the highest possible entropy are cut.
 LEAST_IMPORTANCE = 0.2
+# A branch on fewer different pages must also be on half of the site's, and the pages must differ in more than details.
 LEAST_PAGES = 8
 # A larger list of branches to cut is joined by a shuffle instead of being sent to every executor.
 _BROADCAST_ROWS = 100_000
@@ -196,12 +197,18 @@ def host_of(url: Column) -> Column:
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and branch of undecided importance: checksums of the page, of the branch's text and of its make-up."""
+    """Per page and branch of undecided importance: checksums of the page, of the branch's text and of its make-up.
+
+    ``beside`` is a checksum of the longest block outside the branch, ``most``
+    whether the branch holds half of the page's text. The path of the whole
+    page is empty.
+    """
     for batch in batches:
         out: list[tuple] = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            whole, text, make_up = 0, {}, {}
-            for path, kept, _, words in page_blocks(page or ""):
+            whole, text, make_up, chars = 0, {}, {}, {}
+            blocks = page_blocks(page or "")
+            for path, kept, _, words in blocks:
                 mark = words.encode("utf-8", "replace")
                 whole = zlib.crc32(mark, whole)
                 steps = path.split("/")
@@ -210,30 +217,42 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         branch = "/".join(steps[:k])
                         text[branch] = zlib.crc32(mark, text.get(branch, 0))
                         make_up[branch] = zlib.crc32("/".join(steps[k:]).encode(), make_up.get(branch, 0))
-            out += [(host, path, whole, text[path], make_up[path]) for path in text]
-        columns = zip(*out, strict=True) if out else [()] * 5
-        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+                        chars[branch] = chars.get(branch, 0) + len(words)
+            longest = sorted(((path + "/", words) for path, kept, _, words in blocks if kept), key=lambda b: -len(b[1]))
+            total = sum(len(words) for _, words in longest)
+            out.append((host, "", whole, whole, 0, 0, True))
+            for path in text:
+                beside = next((words for at, words in longest if not at.startswith(path + "/")), "")
+                out.append((host, path, whole, text[path], make_up[path], zlib.crc32(beside.encode("utf-8", "replace")),
+                            2 * chars[path] >= total))
+        columns = zip(*out, strict=True) if out else [()] * 7
+        kinds = (pa.string(), pa.string(), *[pa.int64()] * 4, pa.bool_())
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)],
-                                         ["host", "path", "page", "content", "make_up"])
+                                         ["host", "path", "page", "content", "make_up", "beside", "most"])
 
 
 def site_style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, path, pages, importance) of each branch that its markup doesn't settle.
+    """(host, path, pages, importance, telling) of each branch that its markup doesn't settle, and of whole pages (path '').
 
     ``pages`` counts different pages, so copies of a page weigh once.
     Importance is the larger entropy of the branch's text and of its make-up
-    over these pages, from 0 (always alike) to 1 (always different).
+    over these pages, from 0 (always alike) to 1 (always different). A branch
+    is ``telling`` if it is less than half of each page and the longest text
+    beside it varies: near copies of one page are alike in their article too.
     """
     seen = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        _branches, "host string, path string, page long, content long, make_up long").distinct()
+        _branches, "host string, path string, page long, content long, make_up long, beside long, most boolean").distinct()
     measured = None
     for part in ("content", "make_up"):
-        counts = seen.groupBy("host", "path", part).agg(F.count(F.lit(1)).alias("n"))
+        counts = seen.groupBy("host", "path", part).agg(
+            F.count(F.lit(1)).alias("n"), F.min("beside").alias("low"), F.max("beside").alias("high"), F.max("most").alias("most"))
         n = F.sum("n")
         bits = F.log(n) - F.sum(F.col("n") * F.log("n")) / n
-        entropy = counts.groupBy("host", "path").agg(n.alias("pages"), F.when(n > 1, bits / F.log(n)).otherwise(1.0).alias(part))
-        measured = entropy if measured is None else measured.join(entropy.drop("pages"), ["host", "path"])
-    return measured.select("host", "path", "pages", F.greatest("content", "make_up").alias("importance"))
+        entropy = counts.groupBy("host", "path").agg(
+            n.alias("pages"), F.when(n > 1, bits / F.log(n)).otherwise(1.0).alias(part),
+            ((F.min("low") < F.max("high")) & ~F.max("most")).alias("telling"))
+        measured = entropy if measured is None else measured.join(entropy.drop("pages", "telling"), ["host", "path"])
+    return measured.select("host", "path", "pages", F.greatest("content", "make_up").alias("importance"), "telling")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
@@ -243,9 +262,15 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     Character references are decoded, white space inside a block becomes one
     space, and blocks are lines in page order.
     """
-    cut = (site_style_tree(pages, url_col, html_col)
-           .filter((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
-           .groupBy("host").agg(F.collect_list("path").alias("_cut")).withColumnRenamed("host", "_host")).persist()
+    page, many = F.col("path") == "", F.col("pages") >= least_pages
+    alike = (F.col("importance") < least_importance) & (many | F.col("telling"))
+    cut = (site_style_tree(pages, url_col, html_col).filter(page | alike)
+           .groupBy(F.col("host").alias("_host"))
+           .agg(F.max(F.when(page, F.col("pages"))).alias("all"),
+                F.collect_list(F.when(~page, F.struct("path", "pages"))).alias("alike"))
+           .select("_host", F.transform(F.filter("alike", lambda b: (b.pages >= least_pages) | (2 * b.pages >= F.col("all"))),
+                                        lambda b: b.path).alias("_cut"))
+           .filter(F.size("_cut") > 0)).persist()
     rest = [c for c in pages.columns if c not in (html_col, "text")]
     schema = extended(pages.select(*rest), "text string")
 

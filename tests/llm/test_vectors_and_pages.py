@@ -81,6 +81,17 @@ def test_pages_lose_furniture(spark):
     assert found[51] == "Loose <text>" and found[52] == ""
 
 
+def test_few_pages_tell_what_a_site_repeats(spark):
+    # Pages are made up: three articles below one box, and two copies of an article that differ in their date.
+    box = "<div class='box7'>Same on all</div><div class='body'><p>Article {n} tells its own story</div>"
+    copy = "<div class='date'>Day {n}</div><div class='body'><div class='lead'>Lead</div><p>One story, told twice</div>"
+    rows = [(n, "https://few.example/", box.format(n=n)) for n in range(3)]
+    rows += [(n, "https://copies.example/", copy.format(n=n)) for n in (3, 4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in sitetree.extract_main_text(pages).collect()}
+    assert found == {n: f"Article {n} tells its own story" if n < 3 else f"Day {n}\nLead\nOne story, told twice" for n in range(5)}
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ('<div class="content-sidebar-wrap"><p>Long story</div><div class="sidebar">Links</div>', "Long story"),
     ('<div class="layout has-sidebar"><ul class="menu"><li>A long list of links</ul><p>Story</div>', "Story"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskade.llm import bytebpe, hyperplanes, minhash, packing, secrets, sitetree, substrings, topk, toxicity, units
+from caskade.llm import (bytebpe, dimension_scan, hyperplanes, minhash, packing, periodic_runs, secrets, sitetree, substrings,
+                         topk, toxicity, units)
 from caskade.sources.tables import read_table
 
 
@@ -86,3 +87,25 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     groups = hyperplanes.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
     return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                          (F.col("id") == F.col("component")).alias("kept"))
+
+
+def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors found for every twentieth embedding."""
+    return dimension_scan.near_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Of the documents (doc_id, text): how many runs of words each has, the one with most periods, and digests.
+
+    Runs with as many periods go by start, then period. ``runs_sha256`` digests
+    every run and ``collapsed_sha256`` the text without the repeats.
+    """
+    # Whole numbers decide which of two runs has more periods.
+    most = F.aggregate("runs", F.element_at("runs", 1), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("most", F.when(F.size("runs") > 0, most))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.lit(1000) * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

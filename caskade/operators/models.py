@@ -21,6 +21,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caskade.operators import boosting
 from caskade.operators.features import ZScoreScaler
 from caskade.operators.metrics import error_aggregates, r2_column
 from caskade.operators.split import kfold_assign
@@ -28,14 +29,14 @@ from caskade.schema import DEFAULT_SEED, FEATURES, LABEL
 
 # Parameter grids searched by default, as (name, values) in grid order.
 FOREST_GRID: dict[str, list] = {
-    "randomforestregressor__max_features": ["sqrt", "log2"],
-    "randomforestregressor__max_depth": [None, 5, 3, 1],
+    "max_features": ["sqrt", "log2"],
+    "max_depth": [None, 5, 3, 1],
 }
 BOOSTING_GRID: dict[str, list] = {
-    "gradientboostingregressor__n_estimators": [50, 100, 150],
-    "gradientboostingregressor__learning_rate": [0.05, 0.1, 0.15],
-    "gradientboostingregressor__max_depth": [3, 5, 7],
-    "pca__n_components": [5, 8, 10],
+    "n_estimators": [50, 100, 150],
+    "learning_rate": [0.05, 0.1, 0.15],
+    "max_depth": [3, 5, 7],
+    "n_components": [5, 8, 10],
 }
 
 # MLlib's deepest tree; an unlimited depth maps to it.
@@ -88,14 +89,14 @@ def pipeline_for(kind: str, params: dict | None = None, features: Sequence[str]
     """Pipeline of ``kind`` ('rf' or 'gb') with grid-style parameter overrides."""
     p = params or {}
     if kind == "rf":
-        return forest_pipeline(features, n_trees=p.get("randomforestregressor__n_estimators", 100),
-                               max_depth=p.get("randomforestregressor__max_depth"),
-                               max_features=p.get("randomforestregressor__max_features"), seed=seed)
+        return forest_pipeline(features, n_trees=p.get("n_estimators", 100),
+                               max_depth=p.get("max_depth"),
+                               max_features=p.get("max_features"), seed=seed)
     if kind == "gb":
-        return boosting_pipeline(features, n_components=p.get("pca__n_components", 8),
-                                 n_trees=p.get("gradientboostingregressor__n_estimators", 100),
-                                 learning_rate=p.get("gradientboostingregressor__learning_rate", 0.1),
-                                 max_depth=p.get("gradientboostingregressor__max_depth", 3), seed=seed)
+        return boosting_pipeline(features, n_components=p.get("n_components", 8),
+                                 n_trees=p.get("n_estimators", 100),
+                                 learning_rate=p.get("learning_rate", 0.1),
+                                 max_depth=p.get("max_depth", 3), seed=seed)
     raise ValueError(f"unknown model kind {kind!r}")
 
 
@@ -130,8 +131,32 @@ def evaluate(scored: DataFrame, actual: str = "actual", predicted: str = "predic
             "test_samples": int(row["n"])}
 
 
-def _fold_r2(scored: DataFrame) -> float:
-    return evaluate(scored.select(F.col("label").alias("actual"), F.col("prediction").alias("predicted")))["r2_score"]
+def _forest_scores(data: DataFrame, points: list[dict], folds: int, seed: int, features: Sequence[str],
+                   parallelism: int) -> list[tuple[int, int, float, float]]:
+    """(point, fold, R², seconds) of forests; points with the same MLlib settings are fitted once."""
+    scaled = {}
+    for f in range(folds):
+        rows = data.filter(F.col("fold") != f)
+        scaler = ZScoreScaler(inputCols=list(features), outputCol="_scaled").fit(rows)
+        scaled[f] = (scaler.transform(rows), scaler.transform(data.filter(F.col("fold") == f)))
+    alike: dict[tuple, list[int]] = {}
+    for i, p in enumerate(points):
+        alike.setdefault((features_per_split(p.get("max_features"), len(features)), p.get("max_depth"),
+                          p.get("n_estimators", 100)), []).append(i)
+
+    def fit_one(job):
+        (strategy, depth, trees), f = job
+        forest = forest_pipeline(features, n_trees=trees, max_depth=depth, seed=seed).getStages()[1]
+        forest = forest.copy({forest.featureSubsetStrategy: strategy})
+        began = time.time()
+        model = forest.fit(scaled[f][0])
+        seconds = time.time() - began
+        scored = model.transform(scaled[f][1]).select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+        r2 = evaluate(scored)["r2_score"]
+        return [(i, f, r2, seconds) for i in alike[job[0]]]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return [row for rows in pool.map(fit_one, [(s, f) for s in alike for f in range(folds)]) for row in rows]
 
 
 def cross_validate(train: DataFrame, kind: str, grid: dict[str, list], folds: int = 10,
@@ -139,85 +164,24 @@ def cross_validate(train: DataFrame, kind: str, grid: dict[str, list], folds: in
                    label: str = LABEL, parallelism: int = 4) -> list[dict]:
     """Fold scores of every grid point: dicts of point index, params, fold, r2 and fit seconds.
 
-    Work is shared where results cannot differ: the scaler is fitted once
-    per fold, PCA once per fold and component count, forest points that map
-    to the same MLlib settings are fitted once, and boosted models are
-    fitted once with the largest tree count and scored at every count with
-    ``evaluateEachIteration``. Independent fits run as concurrent Spark jobs.
+    Scaling and projection are fitted on the training side of each fold.
+    Forests are fitted by MLlib as concurrent Spark jobs, boosted models all
+    together (:mod:`caskade.operators.boosting`).
     """
     if train.isEmpty():
         raise ValueError("cannot tune a model on an empty table")
     points = grid_points(grid)
     data = training_frame(kfold_assign(train, k=folds, key=key, seed=seed), key, label).cache()
-    scaled_by_fold = {}
-    for f in range(folds):
-        fit_rows = data.filter(F.col("fold") != f)
-        scaler = ZScoreScaler(inputCols=list(features), outputCol="_scaled").fit(fit_rows)
-        scaled_by_fold[f] = (scaler.transform(fit_rows), scaler.transform(data.filter(F.col("fold") == f)))
-    results: list[dict] = []
-
     if kind == "rf":
-        def settings(p):
-            return (features_per_split(p.get("randomforestregressor__max_features"), len(features)),
-                    p.get("randomforestregressor__max_depth"), p.get("randomforestregressor__n_estimators", 100))
-        unique = {}
-        for i, p in enumerate(points):
-            unique.setdefault(settings(p), []).append(i)
-
-        def run_rf(args):
-            (strategy, depth, trees), f = args
-            est = forest_pipeline(features, n_trees=trees, max_depth=depth, seed=seed).getStages()[1]
-            est = est.copy({est.featureSubsetStrategy: strategy})
-            tr, va = scaled_by_fold[f]
-            t0 = time.time()
-            model = est.fit(tr)
-            secs = time.time() - t0
-            return [(i, f, _fold_r2(model.transform(va)), secs) for i in unique[(strategy, depth, trees)]]
-        jobs = [(s, f) for s in unique for f in range(folds)]
-        run_job = run_rf
+        scores = _forest_scores(data, points, folds, seed, features, parallelism)
     elif kind == "gb":
-        groups = {}
-        for i, p in enumerate(points):
-            g = (p.get("pca__n_components", 8), p.get("gradientboostingregressor__learning_rate", 0.1),
-                 p.get("gradientboostingregressor__max_depth", 3))
-            groups.setdefault(g, []).append((i, p.get("gradientboostingregressor__n_estimators", 100)))
-        pca_models = {}
-        for f in range(folds):
-            for k in sorted({g[0] for g in groups}):
-                pca_models[(f, k)] = PCA(k=k, inputCol="_scaled", outputCol="_pcs").fit(scaled_by_fold[f][0])
-
-        def run_gb(args):
-            (k, rate, depth), f = args
-            tr, va = scaled_by_fold[f]
-            pca = pca_models[(f, k)]
-            trees = max(n for _, n in groups[(k, rate, depth)])
-            gbt = GBTRegressor(featuresCol="_pcs", labelCol="label", maxIter=trees, maxDepth=depth,
-                               stepSize=rate / 2.0, seed=seed)
-            t0 = time.time()
-            model = gbt.fit(pca.transform(tr))
-            secs = time.time() - t0
-            va_p = pca.transform(va).cache()
-            var = va_p.agg(F.var_pop("label").alias("v"), F.count(F.lit(1)).alias("n")).first()
-            mse = model.evaluateEachIteration(va_p, "squared")
-            va_p.unpersist()
-            out = []
-            for i, n in groups[(k, rate, depth)]:
-                m = mse[n - 1]
-                r2 = (1.0 if m == 0 else 0.0) if var["v"] == 0 else 1.0 - m / var["v"]
-                out.append((i, f, r2, secs * n / trees))
-            return out
-        jobs = [(g, f) for g in groups for f in range(folds)]
-        run_job = run_gb
+        whole = {"n_components": 8, "n_estimators": 100, "learning_rate": 0.1, "max_depth": 3}
+        scores = boosting.cross_validated_scores(data, [whole | p for p in points], features)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for rows in pool.map(run_job, jobs):
-            for i, f, r2, secs in rows:
-                results.append({"point": i, "params": json.dumps(points[i], sort_keys=False), "fold": f,
-                                "r2": r2, "fit_seconds": secs})
     data.unpersist()
-    return results
+    return [{"point": i, "params": json.dumps(points[i]), "fold": f, "r2": r2, "fit_seconds": seconds}
+            for i, f, r2, seconds in scores]
 
 
 def cv_results(spark: SparkSession, fold_scores: list[dict]) -> DataFrame:

@@ -61,9 +61,7 @@ def log_drift_events(spark: SparkSession, tables_dir: str, as_of: datetime.datet
                      store: str | None = None) -> DataFrame:
     """Drift event rows per arrived file; appended to the store's data_drift_events table."""
     events = drift.log_drift_events(_samples(spark, tables_dir), as_of)
-    open_store(spark, store).append_new("data_drift_events", events,
-                                           ["dataset", "feature_name", "drift_metric", "detection_timestamp"])
-    return events
+    return open_store(spark, store).append_new("data_drift_events", events, ["dataset", "feature_name", "drift_metric", "detection_timestamp"])
 
 
 def weekly_drift_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

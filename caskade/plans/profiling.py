@@ -31,8 +31,7 @@ def feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_statistics_by_file(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Per-file statistics; appended to the store's feature_statistics table."""
     stats = quality.feature_statistics_by_file(_samples(spark, tables_dir))
-    open_store(spark, store).append_new("feature_statistics", stats, ["source_file", "feature"])
-    return stats
+    return open_store(spark, store).append_new("feature_statistics", stats, ["source_file", "feature"])
 
 
 def approx_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskade.operators import promotion
 from caskade.session import saved
-from caskade.sources.store import open_store, batch_id
+from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 
+# What names a row of the registry.
+_VERSION = ["model_name", "version"]
+
 
 def register_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Next registry versions for newly completed runs; appended to the registry."""
-    out = promotion.register_versions(read_table(spark, tables_dir, "run_updates"),
-                                      read_table(spark, tables_dir, "training_runs"),
-                                      read_table(spark, tables_dir, "model_registry"))
-    open_store(spark, store).append_new("model_versions", out, ["run_id"])
+    """Next registry versions for newly completed runs; the store's registry gets them as a new snapshot."""
+    ts = open_store(spark, store)
+    registry = ts.current("model_registry", read_table(spark, tables_dir, "model_registry"), _VERSION)
+    runs = ts.current("model_runs", read_table(spark, tables_dir, "training_runs"), ["run_id"])
+    out = saved(promotion.register_versions(read_table(spark, tables_dir, "run_updates"), runs, registry), "versions")
+    ts.write_snapshot("model_registry", registry.unionByName(out, allowMissingColumns=True))
     return out
 
 
@@ -34,19 +36,17 @@ def model_comparisons(spark: SparkSession, tables_dir: str, store: str | None =
     out = promotion.model_comparisons(read_table(spark, tables_dir, "training_runs"),
                                       read_table(spark, tables_dir, "metric_log"),
                                       read_table(spark, tables_dir, "model_registry"))
-    open_store(spark, store).append_new("model_comparisons", out,
-                                           ["new_run_id", "baseline_run_id", "metric_compared"])
-    return out
+    return open_store(spark, store).append_new("model_comparisons", out,
+                                               ["new_run_id", "baseline_run_id", "metric_compared"])
 
 
 def stage_transitions(spark: SparkSession, tables_dir: str, mode: str = "direct",
                       store: str | None = None) -> DataFrame:
     """Stage changes under ``mode``; the updated registry is written as a snapshot."""
-    registry = read_table(spark, tables_dir, "model_registry")
-    moves = promotion.stage_transitions(registry, mode)
-    updated = promotion.apply_stage_transitions(registry, moves)
-    open_store(spark, store).write_snapshot("model_registry", updated,
-                                               f"{mode}-" + batch_id(registry, "run_id"))
+    ts = open_store(spark, store)
+    registry = ts.current("model_registry", read_table(spark, tables_dir, "model_registry"), _VERSION)
+    moves = saved(promotion.stage_transitions(registry, mode), "moves")
+    ts.write_snapshot("model_registry", promotion.apply_stage_transitions(registry, moves))
     return moves
 
 
@@ -57,21 +57,25 @@ def deploy_models_job(spark: SparkSession, tables_dir: str, store: str | None =
     challengers with champions, the run table with deployed runs marked, and
     one notification per model name.
     """
-    runs, metrics = read_table(spark, tables_dir, "training_runs"), read_table(spark, tables_dir, "metric_log")
-    stored = read_table(spark, tables_dir, "model_registry")
+    target = open_store(spark, store)
+    runs = target.current("model_runs", read_table(spark, tables_dir, "training_runs"), ["run_id"])
+    metrics, recorded = read_table(spark, tables_dir, "metric_log"), target.read("model_metrics")
+    if recorded is not None:
+        metrics = metrics.unionByName(recorded.select("run_id", "metric_name", "metric_value", "metric_type", "created_at"),
+                                      allowMissingColumns=True)
+    stored = target.current("model_registry", read_table(spark, tables_dir, "model_registry"), _VERSION)
     registry = saved(promotion.register_completed_runs(runs, stored), "registered")
     decisions = saved(promotion.promotion_gate(runs, metrics, registry, "strict"), "decisions")
-    target, job = open_store(spark, store), uuid.uuid4().hex
-    deployed = target.write_snapshot("model_registry", promotion.deploy_promoted(registry, decisions), f"deploy-{job}")
+    deployed = target.write_snapshot("model_registry", promotion.deploy_promoted(registry, decisions))
     target.append_new("model_comparisons", promotion.model_comparisons(runs, metrics, registry),
                       ["new_run_id", "baseline_run_id", "metric_compared"])
     promoted = decisions.filter("promote").select(F.col("challenger_run_id").alias("run_id"), F.lit(True).alias("promoted"))
     marked = runs.join(promoted, "run_id", "left").withColumns({
         "deployed": F.coalesce("promoted", "deployed"),
         "deployment_stage": F.when(F.col("promoted"), "production").otherwise(F.col("deployment_stage"))})
-    target.write_snapshot("model_runs", marked.select(*runs.columns), f"deploy-{job}")
+    target.write_snapshot("model_runs", marked.select(*runs.columns))
     target.append_new("deployment_notices", promotion.deployment_notices(decisions), ["model_name", "run_id", "subject"])
-    return spark.read.parquet(deployed)
+    return deployed
 
 
 # Reference SQL (DuckDB dialect, tables as views) stating what the registry queries return.

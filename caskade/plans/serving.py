@@ -46,8 +46,7 @@ def served_model_error(spark: SparkSession, tables_dir: str, as_of: datetime.dat
 def prediction_monitoring(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Hourly serving health per run; appended to the store's model_monitoring table."""
     out = monitoring.prediction_monitoring(_log(spark, tables_dir))
-    open_store(spark, store).append_new("model_monitoring", out, ["run_id", "window_start"])
-    return out
+    return open_store(spark, store).append_new("model_monitoring", out, ["run_id", "window_start"])
 
 
 def ab_experiment(spark: SparkSession, tables_dir: str, control: str = "quality_rf",

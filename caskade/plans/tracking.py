@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskade.operators import tracking
+from caskade.session import saved
 from caskade.sources.store import open_store, batch_id
 from caskade.sources.tables import read_table
 
@@ -16,46 +17,41 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def upsert_runs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Run table after the batch's creation calls; written as a new snapshot."""
-    updates = _t(spark, tables_dir, "run_updates")
-    out = tracking.upsert_runs(_t(spark, tables_dir, "training_runs"), updates)
-    open_store(spark, store).write_snapshot("model_runs", out, "upsert-" + batch_id(updates, "update_id"))
-    return out
+    updates, ts = _t(spark, tables_dir, "run_updates"), open_store(spark, store)
+    runs = ts.current("model_runs", _t(spark, tables_dir, "training_runs"), ["run_id"])
+    return ts.write_snapshot("model_runs", tracking.upsert_runs(runs, updates), "upsert-" + batch_id(updates, "update_id"))
 
 
 def update_run_status(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Run table after the batch's status updates; written as a new snapshot."""
-    updates = _t(spark, tables_dir, "run_updates")
-    out = tracking.update_run_status(_t(spark, tables_dir, "training_runs"), updates)
-    open_store(spark, store).write_snapshot("model_runs", out, "status-" + batch_id(updates, "update_id"))
-    return out
+    updates, ts = _t(spark, tables_dir, "run_updates"), open_store(spark, store)
+    runs = ts.current("model_runs", _t(spark, tables_dir, "training_runs"), ["run_id"])
+    return ts.write_snapshot("model_runs", tracking.update_run_status(runs, updates), "status-" + batch_id(updates, "update_id"))
 
 
 def log_metrics(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Numeric metrics reported with status updates, one row each."""
     out = tracking.log_metrics(_t(spark, tables_dir, "run_updates"))
-    open_store(spark, store).append_new("model_metrics", out, ["update_id", "metric_name"])
-    return out
+    return open_store(spark, store).append_new("model_metrics", out, ["update_id", "metric_name"])
 
 
 def log_parameters(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Parameters reported with status updates, one row each, values as text."""
     out = tracking.log_parameters(_t(spark, tables_dir, "run_updates"))
-    open_store(spark, store).append_new("model_parameters", out, ["update_id", "param_name"])
-    return out
+    return open_store(spark, store).append_new("model_parameters", out, ["update_id", "param_name"])
 
 
 def register_datasets(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Dataset table folded from registration calls."""
     calls = _t(spark, tables_dir, "dataset_registry")
     out = tracking.register_datasets(calls)
-    open_store(spark, store).write_snapshot("dataset_versions", out, batch_id(calls, "registration_id"))
-    return out
+    return open_store(spark, store).write_snapshot("dataset_versions", out, batch_id(calls, "registration_id"))
 
 
 def link_lineage(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Lineage links tagged linked or orphan; linked ones appended, orphans reported,."""
-    out = tracking.link_lineage(_t(spark, tables_dir, "lineage_links"), _t(spark, tables_dir, "training_runs"),
-                                _t(spark, tables_dir, "dataset_registry"))
+    """Lineage links tagged linked or orphan; linked ones appended, orphans reported."""
+    out = saved(tracking.link_lineage(_t(spark, tables_dir, "lineage_links"), _t(spark, tables_dir, "training_runs"),
+                                      _t(spark, tables_dir, "dataset_registry")), "lineage")
     ts = open_store(spark, store)
     ts.append_new("data_lineage", out.filter(F.col("status") == "linked").drop("status"), ["lineage_id"])
     ts.append_new("orphan_lineage", out.filter(F.col("status") != "linked"), ["lineage_id"])
@@ -65,23 +61,23 @@ def link_lineage(spark: SparkSession, tables_dir: str, store: str | None = None)
 def log_task_events(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Task outcomes turned into pipeline events."""
     out = tracking.log_task_events(_t(spark, tables_dir, "task_runs"))
-    open_store(spark, store).append_new("pipeline_events", out, ["task_run_id"])
-    return out
+    return open_store(spark, store).append_new("pipeline_events", out, ["task_run_id"])
 
 
 def notification_outbox(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Pending notifications per routed, enabled channel."""
     out = tracking.notification_outbox(_t(spark, tables_dir, "task_log"))
-    open_store(spark, store).append_new("notification_history", out, ["event_id", "channel"])
-    return out
+    return open_store(spark, store).append_new("notification_history", out, ["event_id", "channel"])
 
 
 def apply_tracking_calls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Apply creations and updates together; also append metrics and parameters idempotently."""
     updates = _t(spark, tables_dir, "run_updates")
-    runs, effective, ignored = tracking.apply_tracking_calls(_t(spark, tables_dir, "training_runs"), updates)
     ts = open_store(spark, store)
-    ts.write_snapshot("model_runs", runs, "calls-" + batch_id(updates, "update_id"))
+    runs, effective, ignored = tracking.apply_tracking_calls(
+        ts.current("model_runs", _t(spark, tables_dir, "training_runs"), ["run_id"]), updates)
+    effective = saved(effective, "effective-calls")
+    runs = ts.write_snapshot("model_runs", runs, "calls-" + batch_id(updates, "update_id"))
     ts.append_new("model_metrics", tracking.log_metrics(effective), ["update_id", "metric_name"])
     ts.append_new("model_parameters", tracking.log_parameters(effective), ["update_id", "param_name"])
     ts.append_new("ignored_calls", ignored, ["update_id"])

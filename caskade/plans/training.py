@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import json
 import re
-import time
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskade.operators import features, models, quality, split
+from caskade.operators import drift, features, models, quality, split
 from caskade.operators.tracking import RUN_COLUMNS
 from caskade.plans.requests import KNOWN_MODELS, request_verdicts
 from caskade.schema import CHECKED_COLUMNS, DEFAULT_SEED, FEATURES, LABEL, REFERENCE_FILE
-from caskade.session import scratch_path
+from caskade.session import checkpoint_root, saved, scratch_path
 from caskade.sources.requests import read_feature_records as parse_records
-from caskade.sources.store import open_store
+from caskade.sources.store import JobWriter, TrackingStore, batch_id, open_store
 from caskade.sources.tables import read_table
 from caskade.operators.quality import validate_ranges
 
@@ -159,153 +161,214 @@ def score_requests_job(spark: SparkSession, tables_dir: str, fitted: dict | None
 
 def tune(spark: SparkSession, train: DataFrame, kind: str, grid: dict | None = None, folds: int = 10,
          seed: int = DEFAULT_SEED, parallelism: int = 4) -> tuple[DataFrame, dict, float]:
-    """Cross-validated grid search: (cv results, best params, best score)."""
+    """Cross-validated grid search: (cv results, best params, best score).
+
+    Results are kept in the scratch folder under a hash of the training rows
+    and the search, so that jobs which need the same search run it once.
+    """
     grid = grid or (models.FOREST_GRID if kind == "rf" else models.BOOSTING_GRID)
-    scores = models.cross_validate(train, kind, grid, folds=folds, seed=seed, parallelism=parallelism)
-    results = models.cv_results(spark, scores).cache()
+    search = hashlib.sha256(json.dumps([kind, grid, folds, seed]).encode()).hexdigest()[:16]
+    known = TrackingStore(spark, f"{checkpoint_root(spark)}/caskade/searches")
+    name = f"{search}-{batch_id(train, 'sample_id', *FEATURES, LABEL)}"
+    results = known.snapshot("cv_results", name)
+    if results is None:
+        scores = models.cross_validate(train, kind, grid, folds=folds, seed=seed, parallelism=parallelism)
+        results = known.write_snapshot("cv_results", models.cv_results(spark, scores), name)
     params, score = models.best_point(results)
     return results, params, score
 
 
+def _search_results(spark: SparkSession, tables_dir: str, kind: str, folds: int, seed: int, parallelism: int) -> DataFrame:
+    rows = _split(spark, tables_dir, seed)
+    results, _, _ = tune(spark, rows.filter(F.col("split") == "train"), kind, folds=folds, seed=seed, parallelism=parallelism)
+    return results.orderBy("rank_test_score", "point").select(
+        "params", "mean_test_score", "std_test_score", "rank_test_score", "mean_fit_time")
+
+
 def cv_results(spark: SparkSession, tables_dir: str, folds: int = 10, seed: int = DEFAULT_SEED,
                parallelism: int = 4) -> DataFrame:
     """Cross-validated forest grid on the training side, best first."""
-    rows = _split(spark, tables_dir, seed)
-    results, _, _ = tune(spark, rows.filter(F.col("split") == "train"), "rf", folds=folds, seed=seed,
-                         parallelism=parallelism)
-    return results.select("params", "mean_test_score", "std_test_score", "rank_test_score", "mean_fit_time")
+    return _search_results(spark, tables_dir, "rf", folds, seed, parallelism)
 
 
-def _tune_and_test(spark: SparkSession, rows: DataFrame, kind: str, folds: int, seed: int,
-                   parallelism: int, grid: dict | None = None):
-    train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
-    results, params, score = tune(spark, train, kind, grid, folds, seed, parallelism)
+def cv_results_boosting(spark: SparkSession, tables_dir: str, folds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cross-validated boosting grid on the training side, best first."""
+    return _search_results(spark, tables_dir, "gb", folds, seed, 1)
+
+
+@dataclass(frozen=True)
+class Tuned:
+    """A model refitted with the best parameters of a search, and its error on the test side."""
+
+    kind: str
+    model: PipelineModel
+    params: dict
+    cv_score: float
+    metrics: dict
+
+
+def _tune_and_test(spark: SparkSession, rows: DataFrame, kind: str, folds: int, seed: int, parallelism: int = 4,
+                   grid: dict | None = None) -> Tuned:
+    """Tune on the rows whose ``split`` is 'train', refit on all of them, and measure on those that are 'test'."""
+    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+    _, params, score = tune(spark, train, kind, grid, folds, seed, parallelism)
     model = models.fit(train, kind, params, seed=seed)
     scored = models.predict(model, test, keep=("sample_id", F.col(LABEL).alias("actual")))
-    return model, params, score, models.evaluate(scored)
+    return Tuned(kind, model, params, score, models.evaluate(scored))
 
 
 def grid_search_cv(spark: SparkSession, tables_dir: str, folds: int = 10, seed: int = DEFAULT_SEED,
                    parallelism: int = 4) -> DataFrame:
     """Best grid point, its cross-validated score and the refit's test R², per model kind."""
     rows = _split(spark, tables_dir, seed)
-    out = []
-    for kind in ("rf", "gb"):
-        _, params, score, metrics = _tune_and_test(spark, rows, kind, folds, seed, parallelism)
-        out.append((MODEL_KINDS[kind], json.dumps(params), score, metrics["r2_score"]))
-    return spark.createDataFrame(out, "model string, best_params string, best_score double, test_r2 double")
+    tuned = [_tune_and_test(spark, rows, kind, folds, seed, parallelism) for kind in MODEL_KINDS]
+    return spark.createDataFrame([(MODEL_KINDS[t.kind], json.dumps(t.params), t.cv_score, t.metrics["r2_score"]) for t in tuned],
+                                 "model string, best_params string, best_score double, test_r2 double")
 
 
 def compare_models(spark: SparkSession, tables_dir: str, folds: int = 10, seed: int = DEFAULT_SEED,
                    parallelism: int = 4) -> DataFrame:
     """Tune and test both kinds on one split; the higher test R² wins (both on a tie)."""
     rows = _split(spark, tables_dir, seed)
-    out = []
-    for kind in ("rf", "gb"):
-        _, params, _, m = _tune_and_test(spark, rows, kind, folds, seed, parallelism)
-        out.append((MODEL_KINDS[kind], m["r2_score"], m["rmse"], m["mae"], m["mse"], m["test_samples"],
-                    json.dumps(params)))
-    best = max(r[1] for r in out)
+    tuned = [_tune_and_test(spark, rows, kind, folds, seed, parallelism) for kind in MODEL_KINDS]
+    best = max(t.metrics["r2_score"] for t in tuned)
     return spark.createDataFrame(
-        [(*r, r[1] == best) for r in out],
+        [(MODEL_KINDS[t.kind], *[t.metrics[m] for m in ("r2_score", "rmse", "mae", "mse", "test_samples")],
+          json.dumps(t.params), t.metrics["r2_score"] == best) for t in tuned],
         "model string, r2_score double, rmse double, mae double, mse double, test_samples bigint, "
         "best_params string, winner boolean")
 
 
+@dataclass
+class TrainingRecord:
+    """What a training job puts into the store: one run, and for a completed one its results."""
+
+    kind: str
+    dag_id: str
+    started: datetime.datetime
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+
+
+def _record_runs(spark: SparkSession, job: JobWriter, runs: Sequence[TrainingRecord], status: str,
+                 versions: dict[str, int] | None = None) -> None:
+    end = _now()
+    rows = [(r.run_id, r.dag_id, f"train_{r.kind}", r.started, MODEL_NAMES[r.kind], str(versions[r.kind]) if versions else None,
+             MODEL_KINDS[r.kind], "spark-mllib", status, (end - r.started).total_seconds(), r.started,
+             end if status == "completed" else None, False, None, r.started, end) for r in runs]
+    schema = ("run_id string, dag_id string, task_id string, execution_date timestamp_ntz, model_name string, "
+              "model_version string, model_type string, framework string, training_status string, "
+              "training_duration_seconds double, training_start_time timestamp_ntz, "
+              "training_end_time timestamp_ntz, deployed boolean, deployment_stage string, "
+              "created_at timestamp_ntz, updated_at timestamp_ntz")
+    job.append("model_runs", spark.createDataFrame(rows, schema).select(*RUN_COLUMNS))
+
+
+def _record_training(spark: SparkSession, ts: TrackingStore, registry: DataFrame, dataset: DataFrame,
+                     trained: Sequence[tuple[TrainingRecord, Tuned]], settings: dict) -> dict[str, int]:
+    """Save the models and record their runs, metrics, parameters, lineage and versions; the version of each kind.
+
+    Readers of the store see all of a job's rows or none of them.
+    """
+    names = [MODEL_NAMES[r.kind] for r, _ in trained]
+    top = {r.model_name: r.v for r in registry.filter(F.col("model_name").isin(names)).groupBy("model_name")
+           .agg(F.max("version").alias("v")).collect()}
+    versions = {r.kind: top.get(MODEL_NAMES[r.kind], 0) + 1 for r, _ in trained}
+    at = _now()
+    with ts.job() as job:
+        for record, t in trained:
+            models.save_model(t.model, f"{ts.root}/models/{MODEL_NAMES[record.kind]}/{versions[record.kind]}")
+        metrics = [(r.run_id, name, float(value), "validation" if name == "cv_score" else "test", at) for r, t in trained
+                   for name, value in ({m: t.metrics[m] for m in ("r2_score", "rmse", "mae", "mse")} | {"cv_score": t.cv_score}).items()]
+        job.append("model_metrics", spark.createDataFrame(
+            metrics, "run_id string, metric_name string, metric_value double, metric_type string, created_at timestamp_ntz"))
+        params = [(r.run_id, name, value if isinstance(value, str) else json.dumps(value), "hyperparameter", at)
+                  for r, t in trained for name, value in (t.params | settings).items()]
+        job.append("model_parameters", spark.createDataFrame(
+            params, "run_id string, param_name string, param_value string, param_type string, created_at timestamp_ntz"))
+        job.append("data_lineage", dataset.withColumn("run_id", F.explode(F.array(*[F.lit(r.run_id) for r, _ in trained]))).select(
+            "run_id", F.col("source_file").alias("dataset_path"), F.col("fingerprint").alias("dataset_hash"),
+            F.explode(F.array(F.lit("train"), F.lit("test"))).alias("usage_type"), F.lit(at).cast("timestamp_ntz").alias("created_at")))
+        added = spark.createDataFrame([(MODEL_NAMES[r.kind], versions[r.kind], "None", r.run_id, at) for r, _ in trained],
+                                      "model_name string, version int, stage string, run_id string, creation_time timestamp_ntz")
+        job.write_snapshot("model_registry", registry.unionByName(added, allowMissingColumns=True))
+        _record_runs(spark, job, [r for r, _ in trained], "completed", versions)
+    return versions
+
+
 def train_job(spark: SparkSession, tables_dir: str, mode: str = "compare", store: str | None = None,
               folds: int = 10, seed: int = DEFAULT_SEED, parallelism: int = 4,
               grids: dict | None = None) -> DataFrame:
     """Load, validate, split, tune, evaluate, record, register and save; mode 'rf', 'gb' or 'compare'.
 
-    Every step is recorded in the tracking store (a scratch folder under the
-    checkpoint root when none is given). A failure records a failed run and
-    re-raises.
+    The tracking store gets all rows of the job at once. A failure at any step
+    leaves only a failed run there, and is raised again.
     """
     if mode not in ("rf", "gb", "compare"):
         raise ValueError(f"unknown mode {mode!r}")
-    kinds = ["rf", "gb"] if mode == "compare" else [mode]
     ts = open_store(spark, store)
-    samples = read_table(spark, tables_dir, "wine_samples")
-    registry = read_table(spark, tables_dir, "model_registry")
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    run_ids = {k: uuid.uuid4().hex for k in kinds}
-    started = time.time()
+    records = [TrainingRecord(kind, "train_job", _now()) for kind in (MODEL_KINDS if mode == "compare" else [mode])]
     try:
+        samples = read_table(spark, tables_dir, "wine_samples")
         missing = [c for c in CHECKED_COLUMNS if c not in samples.columns]
         if missing:
             raise ValueError(f"missing required columns: {missing}")
         rows = split.stratified_split(quality.eligible_samples(samples), seed=seed).cache()
-        n_test = rows.filter(F.col("split") == "test").count()
-        n_train = rows.count() - n_test
+        sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
         dataset = quality.dataset_fingerprint(samples.withColumn("source_file", F.lit(tables_dir)))
-        results = []
-        for kind in kinds:
-            grid = (grids or {}).get(kind)
-            model, params, cv_score, m = _tune_and_test(spark, rows, kind, folds, seed, parallelism, grid)
-            results.append((kind, model, params, cv_score, m))
+        trained = [(r, _tune_and_test(spark, rows, r.kind, folds, seed, parallelism, (grids or {}).get(r.kind))) for r in records]
+        registry = ts.current("model_registry", read_table(spark, tables_dir, "model_registry"), ["model_name", "version"])
+        versions = _record_training(spark, ts, registry, dataset, trained, {
+            "train_samples": sizes["train"], "test_samples": sizes["test"], "cv_folds": folds, "seed": seed})
     except Exception:
-        _record_runs(spark, ts, run_ids, now, time.time() - started, "failed")
+        with ts.job() as job:
+            _record_runs(spark, job, records, "failed")
         raise
-    stored = ts.read("model_versions")
-    versions = registry.select("model_name", "version")
-    if stored is not None:
-        versions = versions.unionByName(stored.select("model_name", "version"))
-    top = versions.groupBy("model_name").agg(F.max("version").alias("v"))
-    out = []
-    for kind, model, params, cv_score, m in results:
-        name = MODEL_NAMES[kind]
-        version = (top.filter(F.col("model_name") == name).agg(F.max("v")).first()[0] or 0) + 1
-        run_id = run_ids[kind]
-        models.save_model(model, f"{ts.root}/models/{name}/{version}")
-        metrics = {k: m[k] for k in ("r2_score", "rmse", "mae", "mse")} | {"cv_score": cv_score}
-        _record_metrics(spark, ts, run_id, metrics, now)
-        _record_params(spark, ts, run_id, params | {"train_samples": n_train, "test_samples": n_test,
-                                                    "cv_folds": folds, "seed": seed}, now)
-        _record_lineage(spark, ts, run_id, dataset, now)
-        version_row = spark.createDataFrame([(name, version, "None", run_id, now)],
-                                            "model_name string, version int, stage string, run_id string, "
-                                            "creation_time timestamp_ntz")
-        ts.append_new("model_versions", version_row, ["run_id"])
-        out.append((run_id, name, MODEL_KINDS[kind], m["r2_score"], m["rmse"], m["mae"], m["mse"], cv_score,
-                    m["test_samples"], n_train, version))
-    _record_runs(spark, ts, run_ids, now, time.time() - started, "completed")
+    out = [(r.run_id, MODEL_NAMES[r.kind], MODEL_KINDS[r.kind], *[t.metrics[m] for m in ("r2_score", "rmse", "mae", "mse")],
+            t.cv_score, t.metrics["test_samples"], sizes["train"], versions[r.kind]) for r, t in trained]
     return spark.createDataFrame(out, "run_id string, model_name string, model_type string, r2_score double, "
                                       "rmse double, mae double, mse double, cv_score double, test_samples bigint, "
                                       "train_samples bigint, model_version int")
 
 
-def _record_runs(spark, ts, run_ids, start, duration, status):
-    end = start + datetime.timedelta(seconds=duration)
-    rows = [(rid, "train_job", f"train_{kind}", start, MODEL_NAMES[kind], None, MODEL_KINDS[kind], "spark-mllib",
-             status, duration, start,
-             end if status == "completed" else None, False, None, start, end)
-            for kind, rid in run_ids.items()]
-    schema = ("run_id string, dag_id string, task_id string, execution_date timestamp_ntz, model_name string, "
-              "model_version string, model_type string, framework string, training_status string, "
-              "training_duration_seconds double, training_start_time timestamp_ntz, "
-              "training_end_time timestamp_ntz, deployed boolean, deployment_stage string, "
-              "created_at timestamp_ntz, updated_at timestamp_ntz")
-    ts.append_new("model_runs", spark.createDataFrame(rows, schema).select(*RUN_COLUMNS), ["run_id"])
+def drift_retraining_job(spark: SparkSession, tables_dir: str, store: str | None = None, folds: int = 5,
+                         seed: int = DEFAULT_SEED, parallelism: int = 4, grid: dict | None = None) -> DataFrame:
+    """When arrived data has drifted, retrain on it and choose the model that does better on held-out arrivals.
 
-
-def _record_metrics(spark, ts, run_id, metrics, at):
-    rows = [(run_id, k, float(v), "validation" if k == "cv_score" else "test", at) for k, v in metrics.items()]
-    df = spark.createDataFrame(rows, "run_id string, metric_name string, metric_value double, metric_type string, "
-                                     "created_at timestamp_ntz")
-    ts.append_new("model_metrics", df, ["run_id", "metric_name"])
-
-
-def _record_params(spark, ts, run_id, params, at):
-    rows = [(run_id, k, v if isinstance(v, str) else json.dumps(v), "hyperparameter", at) for k, v in params.items()]
-    df = spark.createDataFrame(rows, "run_id string, param_name string, param_value string, param_type string, "
-                                     "created_at timestamp_ntz")
-    ts.append_new("model_parameters", df, ["run_id", "param_name"])
-
-
-def _record_lineage(spark, ts, run_id, dataset, at):
-    ds = dataset.select(F.col("source_file").alias("dataset_path"), "row_count", F.col("fingerprint").alias("dataset_hash"))
-    links = ds.select(F.lit(run_id).alias("run_id"), "dataset_path", "dataset_hash",
-                      F.explode(F.array(F.lit("train"), F.lit("test"))).alias("usage_type"),
-                      F.lit(at).cast("timestamp_ntz").alias("created_at"))
-    ts.append_new("data_lineage", links, ["run_id", "dataset_path", "usage_type"])
+    'current' is tuned and fitted on the reference samples, 'retrained' on
+    these and four fifths of the arrivals; both are measured on the other
+    arrivals. The retrained model is selected if it is at least as good by R²
+    and by RMSE. Without drift nothing is trained and there are no rows. The
+    store receives the decision and, as one job, the retraining run with its
+    metrics, parameters and version; the retrained model is saved.
+    """
+    ts, samples = open_store(spark, store), read_table(spark, tables_dir, "wine_samples")
+    schema = "model string, train_samples bigint, test_samples bigint, r2_score double, rmse double, mae double, selected boolean"
+    decision = ts.write_snapshot("drift_decisions", drift.drift_decision(samples)).first()
+    if decision.decision == "skip_retraining":
+        return spark.createDataFrame([], schema)
+    record = TrainingRecord("rf", "drift_retraining_job", _now())
+    try:
+        eligible_rows = saved(quality.eligible_samples(samples), "eligible")
+        is_reference = F.col("source_file") == REFERENCE_FILE
+        reference = eligible_rows.filter(is_reference).withColumn("split", F.lit("train"))
+        arrivals = saved(split.stratified_split(eligible_rows.filter(~is_reference), seed=seed), "arrivals").select(*reference.columns)
+        both = {"current": reference.unionByName(arrivals.filter("split = 'test'")), "retrained": reference.unionByName(arrivals)}
+        tuned = {name: _tune_and_test(spark, rows, "rf", folds, seed, parallelism, grid) for name, rows in both.items()}
+        sizes = {name: rows.filter("split = 'train'").count() for name, rows in both.items()}
+        old, new = tuned["current"].metrics, tuned["retrained"].metrics
+        better = new["r2_score"] >= old["r2_score"] and new["rmse"] <= old["rmse"]
+        registry = ts.current("model_registry", read_table(spark, tables_dir, "model_registry"), ["model_name", "version"])
+        dataset = quality.dataset_fingerprint(samples.withColumn("source_file", F.lit(tables_dir)))
+        _record_training(spark, ts, registry, dataset, [(record, tuned["retrained"])], {
+            "train_samples": sizes["retrained"], "test_samples": new["test_samples"], "cv_folds": folds, "seed": seed,
+            "selected": better})
+    except Exception:
+        with ts.job() as job:
+            _record_runs(spark, job, [record], "failed")
+        raise
+    return spark.createDataFrame([(name, sizes[name], t.metrics["test_samples"], *[t.metrics[m] for m in ("r2_score", "rmse", "mae")],
+                                   (name == "retrained") == better) for name, t in tuned.items()], schema)

@@ -139,6 +139,7 @@ def test_registry_moves_are_always_written(spark, small_dir, scratch):
     assert staged and stages()["staging"] >= staged
     moved = promotion.stage_transitions(spark, small_dir, "production", scratch)
     assert moved.filter("new_stage = 'production'").count() == stages()["production"]
+    assert promotion.stage_transitions(spark, small_dir, "staging", scratch).count() > 0
     assert promotion.stage_transitions(spark, small_dir, "direct", scratch).count() > 0
     assert promotion.stage_transitions(spark, small_dir, "direct", scratch).count() == 0
     assert store.latest_snapshot("model_registry").count() <= before

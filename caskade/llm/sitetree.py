@@ -13,9 +13,11 @@ the page either; such branches are left to the style tree.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -81,11 +83,16 @@ def _style(tag: str, attributes: str) -> tuple[str, int, bool]:
     return tag + classes, 0 if tag in ("html", "body", "main") else named, comment
 
 
+def _path(parent: int, step: str) -> int:
+    """The number of a path of the style tree, from that of its parent; the page itself is 0."""
+    return int.from_bytes(hashlib.blake2b(f"{parent}/{step}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class _Elements:
     """The elements of a page in order, each with its parent's place; the first stands for the page."""
 
     def __init__(self) -> None:
-        self.parent, self.tag, self.path, self.named, self.main, self.articles = [0], [""], [""], [0], [False], []
+        self.parent, self.tag, self.path, self.named, self.main, self.articles = [0], [""], [0], [0], [False], []
 
     def open(self, parent: int, tag: str, attributes: str) -> int:
         step, named, comment = _style(tag, attributes)
@@ -94,7 +101,7 @@ class _Elements:
             self.articles.append(len(self.tag))
         self.parent.append(parent)
         self.tag.append(tag)
-        self.path.append(f"{self.path[parent]}/{step}")
+        self.path.append(_path(self.path[parent], step))
         self.named.append(0 if named == _HEADER and self.main[parent] else named)
         self.main.append(article or self.main[parent])
         return len(self.tag) - 1
@@ -126,15 +133,11 @@ class _Elements:
                 and (self.named[k] == _PLAIN or (k not in headed and 2 * rest[k] < rest[0])) for k in range(n)]
 
 
-def page_blocks(page: str, cut: frozenset[str] = frozenset()) -> list[tuple[str, bool, bool, str]]:
-    """(path, kept, main, text) of each block with text, in page order.
-
-    ``path`` is the block's place in the style tree; ``kept`` is False inside
-    furniture and inside the paths in ``cut``; ``main`` is True inside an
-    article or main element.
-    """
+def _parsed(page: str) -> tuple[_Elements, list[tuple[int, str]]]:
+    """The elements of a page, and each block with text as (element, text), in page order."""
     blocks: list[tuple[int, str]] = []
     elements, stack = _Elements(), [0]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
 
     def close_block() -> None:
@@ -144,8 +147,11 @@ def page_blocks(page: str, cut: frozenset[str] = frozenset()) -> list[tuple[str,
         pieces.clear()
 
     def close(tags: set[str], inside: frozenset[str] = frozenset()) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for k in range(len(stack) - 1, 0, -1):
             if elements.tag[stack[k]] in tags:
+                opened.subtract(elements.tag[e] for e in stack[k:])
                 del stack[k:]
                 return
             if elements.tag[stack[k]] in inside:
@@ -170,25 +176,43 @@ def page_blocks(page: str, cut: frozenset[str] = frozenset()) -> list[tuple[str,
             if tag in _ENDS:
                 close(_ENDS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
             elif elements.tag[stack[-1]] == "p":  # a block ends an open paragraph
+                opened["p"] -= 1
                 stack.pop()
             stack.append(elements.open(stack[-1], tag, found[4]))
+            opened[tag] += 1
     pieces.append(page[at:])
     close_block()
+    return elements, blocks
+
 
+def _kept(elements: _Elements, blocks: list[tuple[int, str]], cut: frozenset[int] = frozenset()) -> list[bool]:
+    """Whether each element lies outside of furniture and of the paths in ``cut``."""
     chars = [0] * len(elements.tag)
     for k, text in blocks:
         chars[k] += len(text)
     kept = [True] * len(chars)
     for k, furniture in enumerate(elements.furniture(chars)):
         kept[k] = kept[elements.parent[k]] and not furniture and elements.path[k] not in cut
-    return [(elements.path[k], kept[k], elements.main[k], text) for k, text in blocks]
+    return kept
+
 
+def main_text(page: str, cut: frozenset[int] = frozenset()) -> str:
+    """The kept blocks of the article, one per line.
 
-def main_text(page: str, cut: frozenset[str] = frozenset()) -> str:
-    """The kept blocks of the article, or of the whole page if it marks none, one per line."""
-    blocks = page_blocks(page, cut)
-    only_main = any(kept and main for _, kept, main, _ in blocks)
-    return "\n".join(text for _, kept, main, text in blocks if kept and (main or not only_main))
+    Article and main elements are the article if they hold at least half of
+    the kept text; a headline before them belongs to it, with what stands
+    between. Otherwise all kept text of the page is the article.
+    """
+    elements, found = _parsed(page)
+    kept = _kept(elements, found, cut)
+    blocks = [(elements.main[k], elements.tag[k] == "h1", text) for k, text in found if kept[k]]
+    inside = sum(len(text) for main, _, text in blocks if main)
+    if inside and 2 * inside >= sum(len(text) for *_, text in blocks):
+        first = next(i for i, (main, *_) in enumerate(blocks) if main)
+        own = any(main and head for main, head, _ in blocks)
+        head = first if own else next((i for i, (_, head, _) in enumerate(blocks[:first]) if head), first)
+        blocks = blocks[head:first] + [block for block in blocks if block[0]]
+    return "\n".join(text for *_, text in blocks)
 
 
 def host_of(url: Column) -> Column:
@@ -196,43 +220,64 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+def _page_branches(page: str) -> Iterator[tuple[int, int, int, int, int, bool]]:
+    """(path, page, content, make_up, beside, most) of the page (path 0) and of its branches of undecided importance.
+
+    Elements of one path are one branch. Checksums are added up from the
+    leaves, each branch to its parent once, so deep pages cost no more than
+    flat ones.
+    """
+    elements, blocks = _parsed(page)
+    kept, whole = _kept(elements, blocks), 0
+    place = {path: i for i, path in enumerate(dict.fromkeys(elements.path))}  # parents come first
+    n = len(place)
+    up, plain_text = [0] * n, [True] * n
+    for k, path in enumerate(elements.path):
+        up[place[path]], plain_text[place[path]] = place[elements.path[elements.parent[k]]], elements.tag[k] in _TEXT or not k
+    content, make_up, chars = [0] * n, [0] * n, [0] * n
+    # The two longest blocks right in each branch or in different branches below it, as (length, checksum, where).
+    longest: list[list[tuple[int, int, int]]] = [[] for _ in range(n)]
+    for k, text in blocks:
+        mark = text.encode("utf-8", "replace")
+        whole = zlib.crc32(mark, whole)
+        if kept[k]:
+            i = place[elements.path[k]]
+            content[i] += zlib.crc32(mark, 1) * (1 + len(mark))
+            make_up[i], chars[i] = make_up[i] + 1, chars[i] + len(text)
+            longest[i] = sorted([*longest[i], (len(text), zlib.crc32(mark), -1)], reverse=True)[:2]
+    paths = list(place)
+    for i in range(n - 1, 0, -1):
+        if chars[i]:
+            content[up[i]] += content[i]
+            make_up[up[i]] += zlib.crc32(b"%d %d" % (paths[i], make_up[i]))
+            chars[up[i]] += chars[i]
+            longest[up[i]] = sorted([*longest[up[i]], (*longest[i][0][:2], i)], reverse=True)[:2]
+    yield 0, whole, whole, 0, 0, True
+    beside = [(0, 0)] * n
+    for i in range(1, n):
+        beside[i] = max([beside[up[i]], *((length, mark) for length, mark, where in longest[up[i]] if where != i)])
+        if chars[i] and not plain_text[i]:
+            yield paths[i], whole, content[i] % (1 << 62), make_up[i] % (1 << 62), beside[i][1], 2 * chars[i] >= chars[0]
+
+
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page and branch of undecided importance: checksums of the page, of the branch's text and of its make-up.
 
     ``beside`` is a checksum of the longest block outside the branch, ``most``
     whether the branch holds half of the page's text. The path of the whole
-    page is empty.
+    page is 0.
     """
     for batch in batches:
-        out: list[tuple] = []
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            whole, text, make_up, chars = 0, {}, {}, {}
-            blocks = page_blocks(page or "")
-            for path, kept, _, words in blocks:
-                mark = words.encode("utf-8", "replace")
-                whole = zlib.crc32(mark, whole)
-                steps = path.split("/")
-                for k in range(len(steps), 1, -1):
-                    if kept and steps[k - 1].partition(".")[0] not in _TEXT:
-                        branch = "/".join(steps[:k])
-                        text[branch] = zlib.crc32(mark, text.get(branch, 0))
-                        make_up[branch] = zlib.crc32("/".join(steps[k:]).encode(), make_up.get(branch, 0))
-                        chars[branch] = chars.get(branch, 0) + len(words)
-            longest = sorted(((path + "/", words) for path, kept, _, words in blocks if kept), key=lambda b: -len(b[1]))
-            total = sum(len(words) for _, words in longest)
-            out.append((host, "", whole, whole, 0, 0, True))
-            for path in text:
-                beside = next((words for at, words in longest if not at.startswith(path + "/")), "")
-                out.append((host, path, whole, text[path], make_up[path], zlib.crc32(beside.encode("utf-8", "replace")),
-                            2 * chars[path] >= total))
+        out = [(host, *branch) for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+               for branch in _page_branches(page or "")]
         columns = zip(*out, strict=True) if out else [()] * 7
-        kinds = (pa.string(), pa.string(), *[pa.int64()] * 4, pa.bool_())
+        kinds = (pa.string(), *[pa.int64()] * 5, pa.bool_())
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)],
                                          ["host", "path", "page", "content", "make_up", "beside", "most"])
 
 
 def site_style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, path, pages, importance, telling) of each branch that its markup doesn't settle, and of whole pages (path '').
+    """(host, path, pages, importance, telling) of each branch that its markup doesn't settle, and of whole pages (path 0).
 
     ``pages`` counts different pages, so copies of a page weigh once.
     Importance is the larger entropy of the branch's text and of its make-up
@@ -241,7 +286,7 @@ def site_style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     beside it varies: near copies of one page are alike in their article too.
     """
     seen = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        _branches, "host string, path string, page long, content long, make_up long, beside long, most boolean").distinct()
+        _branches, "host string, path long, page long, content long, make_up long, beside long, most boolean").distinct()
     measured = None
     for part in ("content", "make_up"):
         counts = seen.groupBy("host", "path", part).agg(
@@ -262,7 +307,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     Character references are decoded, white space inside a block becomes one
     space, and blocks are lines in page order.
     """
-    page, many = F.col("path") == "", F.col("pages") >= least_pages
+    page, many = F.col("path") == 0, F.col("pages") >= least_pages
     alike = (F.col("importance") < least_importance) & (many | F.col("telling"))
     cut = (site_style_tree(pages, url_col, html_col).filter(page | alike)
            .groupBy(F.col("host").alias("_host"))

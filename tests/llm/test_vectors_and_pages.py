@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -99,12 +100,26 @@ def test_few_pages_tell_what_a_site_repeats(spark):
     ('<form id="page"><nav>Menu</nav><div class="entry-header"><h1>Head</h1></div><p>A story told</form>', "Head\nA story told"),
     ('<p>A story told</p><aside><article>Teaser</article></aside><div class="site-footer">Foot</div>', "A story told"),
     ('<p>Story</p><div id="comments"><article class="comment-body">A reader says more</article></div>', "Story"),
+    ("<div><p>A long story told</div><article>Teaser</article>", "A long story told\nTeaser"),
+    ("<p>Top<h1>Head</h1><p>Lead</p><article><p>The story itself</p></article><p>Foot", "Head\nLead\nThe story itself"),
+    ("<h1>Site</h1><article><h1>Head</h1><p>The story</article>", "Head\nThe story"),
 ])
 def test_names_do_not_cut_the_article(page, text):
     # Pages are made up for the test.
     assert sitetree.main_text(f"<html><body>{page}</body></html>") == text
 
 
+def test_deep_and_missing_pages(spark):
+    # Pages are made up: tags that are never closed, and closing tags that were never opened.
+    deep = "".join(f"<div>a{n}" for n in range(10_000)) + "</section>" * 10_000
+    began = time.monotonic()
+    assert sitetree.main_text(deep).count("\n") == 9_999
+    assert len(list(sitetree._page_branches(deep))) == 10_001
+    assert time.monotonic() - began < 10
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert sitetree.extract_main_text(pages).count() == 0
+
+
 def test_pipeline_stages_keep_columns(spark, small_dir):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))

@@ -42,8 +42,12 @@ ASSIGNED = Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", 18)
 HEX_STRING = Rule("hex", r"[0-9a-f]{16,}", 16)
 BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_STRING)
+# A key ends at its END line, whatever stands between: header lines, or line breaks written as \\n. Without one before the
+# next key, it goes as far as its characters do.
+_PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+                r"|(?:[A-Za-z0-9+/=\s]|\\[nr])*)")
 RULES = (*BASE_RULES,
-         Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 27),
+         Rule("private_key", _PRIVATE_KEY, 27),
          Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
          Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]+", 40))
 

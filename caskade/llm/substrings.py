@@ -2,8 +2,8 @@
 
 Equal strings have equal anchors: in every string of the given length, the
 run of 32 bytes with the smallest hash. Neighbouring places of a text that
-share an anchor form a stretch; only stretches whose anchor occurs elsewhere
-can hold a repeat. These are brought together by anchor, a suffix array of the
+have equal anchors form a stretch; only stretches whose anchor occurs at
+another place can hold a repeat. These are brought together by anchor, a suffix array of the
 different ones is built in two stages, and places whose suffixes share enough
 with a neighbour in it are repeats. Nothing but hashes of anchors and the
 stretches that may repeat is shuffled by content.
@@ -48,10 +48,14 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return mix64(h)
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, sizes, anchors): runs of places whose next ``length`` bytes lie in one text and share an anchor."""
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """(starts, sizes, anchors, places): runs of places whose next ``length`` bytes lie in one text and have equal anchors.
+
+    ``places`` tells at how many places the anchor stands in the stretch: many
+    where a text repeats one character, which is still one stretch.
+    """
     width = length - _ANCHOR + 1
-    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for at in range(0, len(data) - length + 1, _PLACES):
         part = data[at:at + _PLACES + length - 1]
         hashes = anchor_hashes(part)
@@ -61,32 +65,29 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tu
             low = np.minimum(low[:-span], low[span:])
             span *= 2
         low = np.minimum(low[:len(low) - width + span], low[width - span:])
-        places = np.arange(at, at + len(low))
-        ends = offsets[np.searchsorted(offsets, places, side="right")]
-        inside = places + length <= ends
-        anchor = (low & _LOW).astype(np.int64) + at
-        new = np.ones(len(low), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (ends[1:] != ends[:-1])
+        starts = np.arange(at, at + len(low))
+        ends = offsets[np.searchsorted(offsets, starts, side="right")]
+        inside = starts + length <= ends
+        moved, new = np.ones(len(low), bool), np.ones(len(low), bool)
+        moved[1:] = low[1:] != low[:-1]
+        new[1:] = ((low[1:] & ~_LOW) != (low[:-1] & ~_LOW)) | (ends[1:] != ends[:-1])
         heads = np.flatnonzero(new)
-        sizes = np.add.reduceat(inside, heads)
-        heads, sizes = heads[sizes > 0], sizes[sizes > 0]
-        out.append((places[heads], sizes, anchor[heads], low[heads] & ~_LOW))
-    starts, sizes, places, anchors = map(np.concatenate, zip(*out, strict=True))
-    if len(starts) > 1:  # parts may cut a stretch in two
-        heads = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (starts[1:] != starts[:-1] + sizes[:-1])))
-        starts, sizes, anchors = starts[heads], np.add.reduceat(sizes, heads), anchors[heads]
-    return starts, sizes, anchors
+        sizes, places = np.add.reduceat(inside, heads), np.add.reduceat((moved | new) & inside, heads)
+        some = sizes > 0
+        out.append((starts[heads[some]], sizes[some], low[heads[some]] & ~_LOW, places[some]))
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 
 def _anchored(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_buffer(batch.column(1))
-            starts, sizes, anchors = stretches(data, offsets, length)
+            starts, sizes, anchors, places = stretches(data, offsets, length)
             text = np.searchsorted(offsets, starts, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text)), pa.array((starts - offsets[text]).astype(np.int32)),
-                 pa.array(sizes.astype(np.int32)), pa.array(anchors.view(np.int64))], ["id", "start", "size", "anchor"])
+                 pa.array(sizes.astype(np.int32)), pa.array(anchors.view(np.int64)), pa.array(places.astype(np.int32))],
+                ["id", "start", "size", "anchor", "places"])
     return run
 
 
@@ -169,8 +170,8 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     texts = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), others)
     found = texts.filter(F.octet_length("text") >= length).select("id", "text").mapInArrow(
-        _anchored(length), "id long, start int, size int, anchor long")
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        _anchored(length), "id long, start int, size int, anchor long, places int")
+    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("places").alias("all")).filter("all > 1")
     parts = F.ceil(F.col("n") / stretches_each)
     shared = found.join(again, "anchor").select(
         "id", F.struct("start", "size",

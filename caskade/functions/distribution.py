@@ -36,16 +36,22 @@ def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sum_cols: Sequence[str], with_next: bool = False,
                    tiebreak: Sequence[str] = (),
-                   values_per_bucket: int = VALUES_PER_BUCKET) -> DataFrame:
+                   values_per_bucket: int = VALUES_PER_BUCKET, is_saved: bool = False) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over the group's rows up to this one in order.
 
     Rows are ordered by the numeric ``order_col`` then ``tiebreak``, which
     together must order the group's rows totally. With ``with_next`` the
-    next row's order value is added as ``next_value``.
+    next row's order value is added as ``next_value``. The rows are read several
+    times, so they are written first unless ``is_saved`` says that they already are.
     """
     groups = list(group_cols)
-    df = saved(df, "running-totals")
+    df = df if is_saved else saved(df, "running-totals")
     n_buckets = max(1, -(-df.count() // values_per_bucket))
+    if n_buckets == 1:  # no group can fill more than one bucket
+        ordered = Window.partitionBy(*groups).orderBy(order_col, *tiebreak)
+        upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = df.withColumns({f"cum_{c}": F.sum(c).over(upto) for c in sum_cols})
+        return out.withColumn("next_value", F.lead(order_col).over(ordered)) if with_next else out
     cuts = F.percentile_approx(order_col, [i / n_buckets for i in range(1, n_buckets + 1)])
     large = F.count(F.lit(1)) > values_per_bucket
     bounds = df.groupBy(*groups).agg(F.when(large, cuts).alias("_cuts"))
@@ -78,7 +84,7 @@ def exact_quantiles(longf: DataFrame, group_cols: Sequence[str], probs: dict[str
     groups = list(group_cols)
     counts = saved(longf.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt")), "value-counts")
     sizes = counts.groupBy(*groups).agg(F.sum("cnt").alias("_n"))
-    ranked = running_totals(counts, groups, "value", ["cnt"]).join(sizes, groups)
+    ranked = running_totals(counts, groups, "value", ["cnt"], is_saved=True).join(sizes, groups)
     position = {name: (F.col("_n") - 1) * F.lit(float(q)) for name, q in probs.items()}
 
     def value_at(rank: Column) -> Column:

@@ -40,6 +40,28 @@ def workflow_health(task_runs: DataFrame, as_of: datetime.datetime,
                       "mean_duration_seconds", "failed", "pending")
 
 
+def workflow_run_history(task_runs: DataFrame) -> DataFrame:
+    """Per workflow run: tasks, attempts, state, times and the tasks that failed in the end.
+
+    A task counts by its last attempt, so one that failed and then succeeded is
+    no failure. A run with an unfinished task is 'running' and has no end yet.
+    """
+    tasks = task_runs.groupBy("dag_id", "dag_run_id", "task_id").agg(
+        F.max_by("state", F.struct("try_number", "task_run_id")).alias("outcome"), F.count(F.lit(1)).alias("attempts"),
+        F.min("start_date").alias("started_at"), F.max("end_date").alias("_last_end"))
+    outcome = F.col("outcome")
+    open_tasks = F.count_if(outcome.isNull() | outcome.isin("running", "queued", "up_for_retry"))
+    state = (F.when(open_tasks > 0, "running")
+             .when(F.count_if(outcome.isin("failed", "upstream_failed")) > 0, "failed").otherwise("success"))
+    runs = tasks.groupBy("dag_id", "dag_run_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("attempts").alias("attempts"), state.alias("state"),
+        F.min("started_at").alias("started_at"), F.max("_last_end").alias("_last_end"),
+        F.sort_array(F.collect_list(F.when(outcome == "failed", F.col("task_id")))).alias("failed_tasks"))
+    ended = F.when(F.col("state") != "running", F.col("_last_end"))
+    return runs.select("dag_id", "dag_run_id", "tasks", "attempts", "state", "started_at", ended.alias("ended_at"),
+                       seconds_between(F.col("started_at"), ended).alias("duration_seconds"), "failed_tasks")
+
+
 def ab_experiment(log: DataFrame, control: str, treatment: str, start: datetime.datetime,
                   days: int = 7, z_critical: float = 1.96) -> DataFrame:
     """Control against treatment on labelled live predictions in [start, start + days).

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskade.functions.columns import epoch_micros, latest_metric_values
 from caskade.functions.distribution import running_totals
+from caskade.operators.metrics import labelled_predictions
 from caskade.schema import LOWER_IS_BETTER
 
 
@@ -64,16 +65,75 @@ def deploy_promoted(registry: DataFrame, decisions: DataFrame) -> DataFrame:
     return registry.join(winners, "model_name", "left").withColumn("stage", stage).select(*registry.columns)
 
 
+def _notices(decisions: DataFrame, run_col: str, subject: Column, message: Column) -> DataFrame:
+    return decisions.select("model_name", F.col(run_col).alias("run_id"), F.lit("slack").alias("channel"),
+                            F.lit("default").alias("recipient"), subject.alias("subject"), message.alias("message"),
+                            F.lit("pending").alias("status"), F.lit(0).alias("retry_count"),
+                            F.localtimestamp().alias("created_at"))
+
+
 def deployment_notices(decisions: DataFrame) -> DataFrame:
     """One pending chat message for each model name: deployed, or not improved."""
     deployed = F.col("promote")
     subject = F.when(deployed, "Model deployed").otherwise("Model not improved")
     message = F.when(deployed, F.format_string("%s: run %s is now in production", "model_name", "challenger_run_id")) \
         .otherwise(F.format_string("%s: run %s does not replace the production model", "model_name", "challenger_run_id"))
-    return decisions.select("model_name", F.col("challenger_run_id").alias("run_id"), F.lit("slack").alias("channel"),
-                            F.lit("default").alias("recipient"), subject.alias("subject"), message.alias("message"),
-                            F.lit("pending").alias("status"), F.lit(0).alias("retry_count"),
-                            F.localtimestamp().alias("created_at"))
+    return _notices(decisions, "challenger_run_id", subject, message)
+
+
+def live_errors(log: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Number and RMSE of the labelled live predictions of each listed run."""
+    scored = labelled_predictions(log.join(run_ids, "run_id", "left_semi").filter(~F.isnan("predicted_quality")))
+    error = F.col("actual_quality") - F.col("predicted_quality")
+    return scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"))
+
+
+def rollback_decisions(registry: DataFrame, log: DataFrame, min_predictions: int = 1) -> DataFrame:
+    """For each name in production, whether its newest archived earlier version did better live.
+
+    Versions are judged by the RMSE of their own labelled predictions, and
+    only where both have ``min_predictions`` of them. The two run ids are
+    returned as well.
+    """
+    versions = registry.select("model_name", "version", "run_id", F.lower("stage").alias("stage")).distinct()
+    newest = [F.max("version"), F.max_by("run_id", "version")]
+    current = versions.filter("stage = 'production'").groupBy("model_name").agg(
+        newest[0].alias("current_version"), newest[1].alias("current_run"))
+    fallback = (versions.filter("stage = 'archived'").join(current, "model_name").filter("version < current_version")
+                .groupBy("model_name").agg(newest[0].alias("fallback_version"), newest[1].alias("fallback_run")))
+    pairs = current.join(fallback, "model_name", "left")
+    errors = live_errors(log, pairs.select(F.explode(F.array("current_run", "fallback_run")).alias("run_id")))
+    for side in ("current", "fallback"):
+        pairs = pairs.join(errors.select(F.col("run_id").alias(f"{side}_run"), F.col("n").alias(f"{side}_n"),
+                                         F.col("rmse").alias(f"{side}_rmse")), f"{side}_run", "left")
+    counts = {f"{side}_n": F.coalesce(f"{side}_n", F.lit(0)) for side in ("current", "fallback")}
+    enough = F.least("current_n", "fallback_n") >= min_predictions
+    worse = F.col("current_rmse") - F.col("fallback_rmse") > 1e-9
+    return pairs.withColumns(counts).select(
+        "model_name", "current_version", "fallback_version", "current_n", "fallback_n", "current_rmse", "fallback_rmse",
+        F.coalesce(enough & worse, F.lit(False)).alias("rolled_back"), "current_run", "fallback_run")
+
+
+def roll_back(registry: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(the registry after the rollbacks, the runs whose stage changed with ``restored``).
+
+    The fallback goes into production and the name's other production
+    versions are archived; all else stays.
+    """
+    back = decisions.filter("rolled_back").select("model_name", F.col("fallback_version").alias("_back"))
+    joined = registry.dropDuplicates(["model_name", "version"]).join(back, "model_name", "left")
+    restored = F.coalesce(F.col("version") == F.col("_back"), F.lit(False))
+    replaced = F.col("_back").isNotNull() & ~restored & (F.lower("stage") == "production")
+    moved = joined.withColumn("stage", F.when(restored, "Production").when(replaced, "Archived").otherwise(F.col("stage")))
+    runs = joined.filter(restored | replaced).groupBy("run_id").agg(F.bool_or(restored).alias("restored"))
+    return moved.select(*registry.columns), runs
+
+
+def rollback_notices(decisions: DataFrame) -> DataFrame:
+    """One pending chat message for each model that went back to an earlier version."""
+    message = F.format_string("%s: version %d is back in production, as version %d had a higher error",
+                              "model_name", "fallback_version", "current_version")
+    return _notices(decisions.filter("rolled_back"), "fallback_run", F.lit("Model rolled back"), message)
 
 
 def register_versions(updates: DataFrame, runs: DataFrame, registry: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskade.functions.columns import epoch_micros, nan_to_null, seeded_hash, with_nan_as_null
@@ -158,6 +158,25 @@ def quality_distribution(samples: DataFrame, reference_file: str = REFERENCE_FIL
     return counts.select("sample_group", LABEL, "n", share.alias("share"))
 
 
+def range_violations(bounds: dict[str, tuple[float, float]] = FEATURE_BOUNDS) -> Column:
+    """Names of the features that are NULL, NaN or outside inclusive bounds, in bounds order."""
+    return F.array_compact(F.array(*[F.when(F.col(f).isNull() | ~F.col(f).between(lo, hi), F.lit(f))
+                                     for f, (lo, hi) in bounds.items()]))
+
+
+def curate_samples(samples: DataFrame, bounds: dict[str, tuple[float, float]] = FEATURE_BOUNDS) -> tuple[DataFrame, DataFrame]:
+    """(one current row per sample, rejected rows with their ``violations``).
+
+    Rows are checked before the latest delivery is chosen, so that a bad
+    delivery never displaces a good earlier one. Colours lose surrounding
+    spaces and capitals; an empty one becomes NULL.
+    """
+    checked = samples.withColumn("violations", range_violations(bounds))
+    current = deduplicate_samples(checked.filter(F.size("violations") == 0).select(*samples.columns))
+    colour = F.nullif(F.lower(F.trim("wine_color")), F.lit(""))
+    return (current.withColumn("wine_color", colour).select(*samples.columns), checked.filter(F.size("violations") > 0))
+
+
 def validate_ranges(records: DataFrame, bounds: dict[str, tuple[float, float]] = FEATURE_BOUNDS,
                     request_col: str = "request_id") -> DataFrame:
     """Tag each record with the features that are NULL or outside inclusive bounds.
@@ -166,9 +185,7 @@ def validate_ranges(records: DataFrame, bounds: dict[str, tuple[float, float]] =
     ``request_valid`` (every record of the request valid; a request is
     accepted or refused whole).
     """
-    checks = [F.when(F.col(f).isNull() | ~F.col(f).between(lo, hi), F.lit(f))
-              for f, (lo, hi) in bounds.items()]
-    tagged = records.withColumn("violations", F.array_compact(F.array(*checks)))
+    tagged = records.withColumn("violations", range_violations(bounds))
     tagged = tagged.withColumn("valid", F.size("violations") == 0)
     return tagged.withColumn("request_valid",
                              F.bool_and("valid").over(Window.partitionBy(request_col)))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskade.operators import quality
+from caskade.schema import FEATURE_BOUNDS
 from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 
@@ -49,17 +51,40 @@ def quality_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_distribution(_samples(spark, tables_dir))
 
 
+def curate_samples_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Publish one checked, current row per sample, ready for training.
+
+    The store receives the curated table, every rejected row with the features
+    that are at fault, and a request for training, all at once.
+    """
+    ts = open_store(spark, store)
+    curated, rejected = quality.curate_samples(_samples(spark, tables_dir))
+    request = spark.range(1).select(F.lit("curated_samples").alias("dataset"), F.lit("samples curated").alias("reason"),
+                                    F.localtimestamp().alias("requested_at"))
+    with ts.job() as job:
+        job.write_snapshot("curated_samples", curated)
+        job.write_snapshot("quarantined_samples", rejected)
+        job.append("training_requests", request)
+    return ts.latest_snapshot("curated_samples")
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the profiling queries return.
 _REST = ["wine_color", "measured_at", "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar",
          "chlorides", "free_sulfur_dioxide", "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol",
          "quality"]
 
-DEDUPLICATE_SAMPLES_SQL = f"""
-SELECT * FROM wine_samples
+_LATEST = f"""
 QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at DESC, source_file,
                            {", ".join(c + " NULLS FIRST" for c in _REST)}) = 1
 """
 
+DEDUPLICATE_SAMPLES_SQL = f"SELECT * FROM wine_samples {_LATEST}"
+
+CURATE_SAMPLES_SQL = f"""
+SELECT * REPLACE (nullif(lower(trim(wine_color)), '') AS wine_color) FROM (
+  SELECT * FROM wine_samples WHERE {" AND ".join(f"{f} BETWEEN {lo} AND {hi}" for f, (lo, hi) in FEATURE_BOUNDS.items())} {_LATEST})
+"""
+
 QUALITY_DISTRIBUTION_SQL = f"""
 WITH latest AS ({DEDUPLICATE_SAMPLES_SQL}),
 g AS (SELECT CASE WHEN source_file = 'reference/quality_reference_v3.csv' THEN 'reference' ELSE 'incoming' END

@@ -78,6 +78,30 @@ def deploy_models_job(spark: SparkSession, tables_dir: str, store: str | None =
     return deployed
 
 
+def rollback_models_job(spark: SparkSession, tables_dir: str, store: str | None = None, min_predictions: int = 1) -> DataFrame:
+    """Put earlier versions back into production where the current one does worse live, and announce it.
+
+    Returns the comparison for each name in production. The store receives the
+    new registry, the run table with restored and replaced runs marked, and
+    one notification per model rolled back, all at once.
+    """
+    target = open_store(spark, store)
+    registry = target.current("model_registry", read_table(spark, tables_dir, "model_registry"), _VERSION)
+    runs = target.current("model_runs", read_table(spark, tables_dir, "training_runs"), ["run_id"])
+    decisions = saved(promotion.rollback_decisions(registry, read_table(spark, tables_dir, "prediction_log"), min_predictions),
+                      "rollbacks")
+    moved, changed = promotion.roll_back(registry, decisions)
+    restored = F.col("restored")
+    marked = runs.join(changed, "run_id", "left").withColumns({
+        "deployed": F.coalesce(restored, "deployed"),
+        "deployment_stage": F.when(restored, "production").when(~restored, "archived").otherwise(F.col("deployment_stage"))})
+    with target.job() as job:
+        job.write_snapshot("model_registry", moved)
+        job.write_snapshot("model_runs", marked.select(*runs.columns))
+        job.append("deployment_notices", promotion.rollback_notices(decisions))
+    return decisions.drop("current_run", "fallback_run")
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the registry queries return.
 _PAIR_CTE = """
 latest AS (SELECT run_id, metric_name, arg_max(metric_value, (created_at, metric_id)) AS v
@@ -161,3 +185,17 @@ SELECT model_name, version,
             ELSE stage END AS stage, run_id, creation_time, description
 FROM registry LEFT JOIN winner USING (model_name)
 """
+
+ROLLBACK_MODELS_SQL = """
+WITH reg AS (SELECT DISTINCT model_name, version, run_id, lower(stage) AS stage FROM model_registry),
+cur AS (SELECT model_name, max(version) AS current_version, arg_max(run_id, version) AS c FROM reg
+        WHERE stage = 'production' GROUP BY model_name),
+back AS (SELECT model_name, max(version) AS fallback_version, arg_max(run_id, version) AS f FROM reg JOIN cur USING (model_name)
+         WHERE stage = 'archived' AND version < current_version GROUP BY model_name),
+live AS (SELECT run_id, count(*) AS n, sqrt(avg((actual_quality - predicted_quality) ** 2)) AS rmse
+         FROM (SELECT DISTINCT ON (prediction_id) * FROM prediction_log WHERE status = 'ok' AND actual_quality IS NOT NULL
+               AND predicted_quality IS NOT NULL AND NOT isnan(predicted_quality)) GROUP BY run_id)
+SELECT model_name, current_version, fallback_version, coalesce(a.n, 0) AS current_n, coalesce(b.n, 0) AS fallback_n,
+       a.rmse AS current_rmse, b.rmse AS fallback_rmse, coalesce(a.rmse - b.rmse > 1e-9, false) AS rolled_back
+FROM cur LEFT JOIN back USING (model_name) LEFT JOIN live a ON a.run_id = c LEFT JOIN live b ON b.run_id = f
+"""

@@ -78,6 +78,11 @@ def workflow_health(spark: SparkSession, tables_dir: str,
     return monitoring.workflow_health(read_table(spark, tables_dir, "task_runs"), as_of)
 
 
+def workflow_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome, duration and failed tasks of every workflow run."""
+    return monitoring.workflow_run_history(read_table(spark, tables_dir, "task_runs"))
+
+
 def notification_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery outcomes per notification channel."""
     return monitoring.notification_delivery_summary(read_table(spark, tables_dir, "notices"))
@@ -157,6 +162,24 @@ WHERE start_date > TIMESTAMP '2026-06-29 12:00:00' - INTERVAL 1 HOUR AND start_d
 GROUP BY dag_id
 """
 
+WORKFLOW_RUN_HISTORY_SQL = """
+WITH task AS (
+  SELECT dag_id, dag_run_id, task_id, count(*) AS attempts, min(start_date) AS s, max(end_date) AS e,
+         (SELECT state FROM task_runs l WHERE (l.dag_id, l.dag_run_id, l.task_id) = (t.dag_id, t.dag_run_id, t.task_id)
+          ORDER BY try_number DESC, task_run_id DESC LIMIT 1) AS outcome
+  FROM task_runs t GROUP BY dag_id, dag_run_id, task_id),
+run AS (
+  SELECT dag_id, dag_run_id, count(*) AS tasks, sum(attempts)::BIGINT AS attempts,
+         CASE WHEN bool_or(outcome IS NULL OR outcome IN ('running', 'queued', 'up_for_retry')) THEN 'running'
+              WHEN bool_or(outcome IN ('failed', 'upstream_failed')) THEN 'failed' ELSE 'success' END AS state,
+         min(s) AS started_at, max(e) AS last_end,
+         coalesce(list(task_id ORDER BY task_id) FILTER (outcome = 'failed'), []) AS failed_tasks
+  FROM task GROUP BY dag_id, dag_run_id)
+SELECT dag_id, dag_run_id, tasks, attempts, state, started_at, CASE WHEN state <> 'running' THEN last_end END AS ended_at,
+       CASE WHEN state <> 'running' THEN date_diff('microsecond', started_at, last_end) / 1e6 END AS duration_seconds, failed_tasks
+FROM run
+"""
+
 NOTIFICATION_DELIVERY_SUMMARY_SQL = """
 SELECT channel, count(*) AS total, count(*) FILTER (WHERE status = 'sent') AS sent,
        count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'pending') AS pending,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskade.operators import drift, features, models, quality, split
+from caskade.operators.importance import permutation_importance
+from caskade.operators.metrics import regression_metrics
 from caskade.operators.tracking import RUN_COLUMNS
 from caskade.plans.requests import KNOWN_MODELS, request_verdicts
 from caskade.schema import CHECKED_COLUMNS, DEFAULT_SEED, FEATURES, LABEL, REFERENCE_FILE
@@ -71,6 +73,38 @@ def gradient_boosting_model(spark: SparkSession, tables_dir: str, params: dict |
     return _held_out_predictions(spark, tables_dir, "gb", params, seed)
 
 
+def feature_importance(spark: SparkSession, tables_dir: str, params: dict | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What the forest of :func:`random_forest_model` relies on, measured on the test side."""
+    rows = _split(spark, tables_dir, seed)
+    model = models.fit(rows.filter(F.col("split") == "train"), "rf", params, seed=seed)
+    return permutation_importance(model, rows.filter(F.col("split") == "test"), seed=seed)
+
+
+def retraining_backtest(spark: SparkSession, tables_dir: str, params: dict | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Past months replayed: a forest fitted once on the first month against one fitted anew on all earlier months.
+
+    Both are tested on all samples of each later month, the month being that
+    of arrival. With fewer than two months there are no rows.
+    """
+    rows = saved(eligible(spark, tables_dir).withColumn("month", F.trunc("received_at", "month")), "months")
+    sizes = {r["month"]: r["count"] for r in rows.groupBy("month").count().orderBy("month").collect()}
+    first, *later = sizes or [None]
+    scored, frozen = None, None
+    for month in later:
+        retrained = models.fit(rows.filter(F.col("month") < F.lit(month)), "rf", params, seed=seed)
+        frozen = frozen or retrained  # in the first tested month, all earlier months are the first one
+        for name, model, seen in (("frozen", frozen, sizes[first]),
+                                  ("retrained", retrained, sum(n for m, n in sizes.items() if m < month))):
+            part = models.predict(model, rows.filter(F.col("month") == F.lit(month)), keep=(
+                "month", F.lit(name).alias("model"), F.lit(seen).cast("long").alias("train_samples"), F.col(LABEL).alias("actual")))
+            scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return spark.createDataFrame([], "month date, model string, train_samples bigint, test_samples bigint, "
+                                         "r2_score double, rmse double, mae double")
+    return regression_metrics(scored, ["month", "model", "train_samples"]).select(
+        "month", "model", "train_samples", "test_samples", "r2_score", "rmse", "mae")
+
+
 def list_saved_models(spark: SparkSession, root: str) -> DataFrame:
     """Saved model folders under ``root``: name, path and total size in bytes (file contents are not read)."""
     base = root.rstrip("/")

@@ -28,6 +28,9 @@ CASES = {
     "workflow_health": (serving.workflow_health, serving.WORKFLOW_HEALTH_SQL, ["dag_id"], False, None),
     "notification_delivery_summary": (serving.notification_delivery_summary,
                                       serving.NOTIFICATION_DELIVERY_SUMMARY_SQL, ["channel"], False, None),
+    "workflow_run_history": (serving.workflow_run_history, serving.WORKFLOW_RUN_HISTORY_SQL, ["dag_id", "dag_run_id"], False, None),
+    "curate_samples_job": (profiling.curate_samples_job, profiling.CURATE_SAMPLES_SQL, ["sample_id"], False, None),
+    "rollback_models_job": (promotion.rollback_models_job, promotion.ROLLBACK_MODELS_SQL, ["model_name"], False, None),
     "upsert_runs": (tracking.upsert_runs, tracking.UPSERT_RUNS_SQL, ["run_id"], False, None),
     "update_run_status": (tracking.update_run_status, tracking.UPDATE_RUN_STATUS_SQL, ["run_id"], False, None),
     "link_lineage": (tracking.link_lineage, tracking.LINK_LINEAGE_SQL, ["lineage_id"], False, None),

@@ -16,7 +16,7 @@ of each string, and these are counted.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from caskade.llm.grouped import whole_groups
 from caskade.llm.ranges import without_ranges
-from caskade.llm.suffixes import repeated_starts
+from caskade.llm.suffixes import equal_starts, repeated_starts
 from caskade.llm.textbytes import mix64, utf8_buffer
 
 LENGTH = 200
@@ -114,38 +114,78 @@ def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)
 
 
-def _repeats(length: int):
-    """Byte ranges covered by strings found twice; of split groups also digests of strings, open or as a sign of one."""
+def _joined(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces as one array, where a string of ``length`` bytes may start in it, and where each piece ends."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    ends = np.cumsum([len(piece) for piece in pieces], dtype=int)
+    wanted = np.ones(len(data), bool)
+    for end in ends.tolist():
+        wanted[end - length + 1:end] = False
+    return data, wanted, ends
+
+
+def _mark(piece: bytes, place: int, length: int) -> bytes:
+    return hashlib.blake2b(piece[place:place + length], digest_size=16).digest()
+
+
+# Both take the rows that hold each piece, the rows' columns and the bounds of groups, and list (id, from, to, mark).
+
+def _all_copies(known: dict[bytes, list], ids: list, starts: list, split: list, bounds: np.ndarray, length: int) -> list:
+    """Ranges of strings found twice; of split groups also digests of strings, open or as a sign of one."""
+    # Where all pieces of an anchor are equal, every string in them repeats: there is nothing to sort.
+    group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    kinds = np.bincount(group[[own[0] for own in known.values()]], minlength=len(bounds) - 1)
+    varied = [piece for piece, own in known.items() if kinds[group[own[0]]] > 1 or len(own) == 1]
+    data, wanted, ends = _joined(varied, length)
+    found = repeated_starts(data, wanted, length)
+    flags = {piece: found[end - len(piece):end - length + 1] for piece, end in zip(varied, ends.tolist(), strict=True)}
+    out = []
+    for piece, own in known.items():
+        again = flags.get(piece)
+        if len(own) > 1:
+            again = np.ones(len(piece) - length + 1, bool)
+        for i, j in _runs(again):
+            out += [(ids[row], starts[row] + i, starts[row] + j + length - 1, None) for row in own]
+        if split[own[0]]:
+            for place, twice in enumerate(again.tolist()):
+                mark, at = _mark(piece, place, length), starts[own[0]] + place
+                out.append((None, None, None, mark) if twice else (ids[own[0]], at, at + length, mark))
+    return out
+
+
+def _later_copies(known: dict[bytes, list], ids: list, starts: list, split: list, bounds: np.ndarray, length: int) -> list:
+    """Ranges of strings that also start earlier; of split groups also the earliest of each string, with its digest."""
+    data, wanted, ends = _joined(list(known), length)
+    firsts = [min(own, key=lambda row: (ids[row], starts[row])) for own in known.values()]
+    begins = np.append(0, ends[:-1])
+    of = np.repeat(np.arange(len(ends)), ends - begins)
+    texts = np.array([ids[row] for row in firsts], np.int64)[of]
+    places = (np.array([starts[row] for row in firsts], np.int64) - begins)[of] + np.arange(len(data))
+    strings = equal_starts(data, wanted, length)
+    order = np.lexsort((places, texts, strings))
+    order = order[strings[order] >= 0]
+    earliest = np.zeros(len(data), bool)
+    earliest[order[np.flatnonzero(np.diff(strings[order], prepend=-1))]] = True
+    out = []
+    for (piece, own), first, begin in zip(known.items(), firsts, begins.tolist(), strict=True):
+        stays = earliest[begin:begin + len(piece) - length + 1]
+        out += [(ids[first], starts[first] + i, starts[first] + j + length - 1, None) for i, j in _runs(~stays)]
+        out += [(ids[row], starts[row], starts[row] + len(piece), None) for row in own if row != first]
+        if split[first]:
+            out += [(ids[first], starts[first] + place, starts[first] + place + length, _mark(piece, place, length))
+                    for place in np.flatnonzero(stays).tolist()]
+    return out
+
+
+def _repeats(length: int, keep_first: bool):
+    """Byte ranges of the strings that go, and what split groups hand on about the others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, "task", 8192):
-            pieces, split = rows.column("piece").to_pylist(), rows.column("split").to_pylist()
-            ids, starts = rows.column("id").to_pylist(), rows.column("start").to_pylist()
             known: dict[bytes, list] = {}
-            for row, piece in enumerate(pieces):
+            for row, piece in enumerate(rows.column("piece").to_pylist()):
                 known.setdefault(piece, []).append(row)
-            # Where all pieces of an anchor are equal, every string in them repeats: there is nothing to sort.
-            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            kinds = np.bincount(group[[own[0] for own in known.values()]], minlength=len(bounds) - 1)
-            varied = [piece for piece, own in known.items() if kinds[group[own[0]]] > 1 or len(own) == 1]
-            data = np.frombuffer(b"".join(varied), np.uint8)
-            ends = np.cumsum([len(piece) for piece in varied], dtype=int)
-            wanted = np.ones(len(data), bool)
-            for end in ends.tolist():
-                wanted[end - length + 1:end] = False
-            found = repeated_starts(data, wanted, length)
-            flags = {piece: found[end - len(piece):end - length + 1] for piece, end in zip(varied, ends.tolist(), strict=True)}
-            out = []
-            for piece, own in known.items():
-                again = flags.get(piece)
-                if len(own) > 1:
-                    again = np.ones(len(piece) - length + 1, bool)
-                for i, j in _runs(again):
-                    out += [(ids[row], starts[row] + i, starts[row] + j + length - 1, None) for row in own]
-                if split[own[0]]:
-                    for place, twice in enumerate(again.tolist()):
-                        mark = hashlib.blake2b(piece[place:place + length], digest_size=16).digest()
-                        at = starts[own[0]] + place
-                        out.append((None, None, None, mark) if twice else (ids[own[0]], at, at + length, mark))
+            ids, starts, split = (rows.column(name).to_pylist() for name in ("id", "start", "split"))
+            out = (_later_copies if keep_first else _all_copies)(known, ids, starts, split, bounds, length)
             columns = zip(*out, strict=True) if out else [()] * 4
             kinds_of = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds_of, strict=True)],
@@ -154,7 +194,7 @@ def _repeats(length: int):
 
 
 def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH,
-                          stretches_each: int = STRETCHES, whole_characters: bool = False) -> DataFrame:
+                          stretches_each: int = STRETCHES, whole_characters: bool = False, keep_first: bool = False) -> DataFrame:
     """Per document: id, n_bytes, removed (ascending byte ranges ``from``, ``to``), kept (the other bytes) and row.
 
     A byte goes if it lies in a string of ``length`` bytes (a multiple of 8,
@@ -162,7 +202,10 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     included. Texts are judged as they came, as UTF-8. Null texts are empty,
     rows with a null id are left out, and ids are taken to be unique. A cut
     may fall inside a character, so ``kept`` is binary; ``whole_characters``
-    keeps such characters whole. ``row`` is a struct of the document's other
+    keeps such characters whole. With ``keep_first``, a string counts only if
+    it also starts earlier, in a text with a smaller id or further ahead in
+    the same one, so that one copy stays; of a text that repeats itself
+    without a gap, the first period stays. ``row`` is a struct of the document's other
     columns, whatever their names.
     """
     others = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
@@ -182,10 +225,12 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     pieces = texts.join(lists, "id").select("id", "text", "stretches", "row").mapInArrow(
         _cut_out(length), "task long, split boolean, id long, start int, piece binary")
     ranges = pieces.repartition("task").sortWithinPartitions("task").mapInArrow(
-        _repeats(length), "id long, from int, to int, mark binary")
+        _repeats(length, keep_first), "id long, from int, to int, mark binary")
     # A digest comes at most once from each task of an anchor, so few rows share one.
     own = F.coalesce("mark", F.concat(F.lit("-"), F.col("id"), F.lit("-"), F.col("from")).cast("binary"))
-    ranges = ranges.withColumn("seen", F.count(F.lit(1)).over(Window.partitionBy(own))).filter(
+    alike = Window.partitionBy(own)
+    seen = F.row_number().over(alike.orderBy("id", "from")) if keep_first else F.count(F.lit(1)).over(alike)
+    ranges = ranges.withColumn("seen", seen).filter(
         "id is not null and (mark is null or seen > 1)")
     cuts = ranges.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     return without_ranges(texts.join(cuts, "id", "left"), whole_characters).select("id", "n_bytes", "removed", "kept", "row")

@@ -65,16 +65,21 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return shared
 
 
-def repeated_starts(data: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
-    """True at the wanted places whose next ``length`` bytes also start at another wanted place.
+def equal_starts(data: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
+    """A number for each wanted place, equal where the next ``length`` bytes are; -1 at other places.
 
     ``length`` is a multiple of 8 and every wanted place has that many bytes.
     """
-    if not wanted.any():
-        return wanted.copy()
-    order = sorted_suffixes(data, wanted, length)
-    same = common_prefixes(data, order, length) >= length
-    out = np.zeros(len(data), bool)
-    out[order[same]] = True
-    out[order[np.flatnonzero(same) - 1]] = True
+    out = np.full(len(data), -1, np.int64)
+    if wanted.any():
+        order = sorted_suffixes(data, wanted, length)
+        out[order] = np.cumsum(common_prefixes(data, order, length) < length) - 1
     return out
+
+
+def repeated_starts(data: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
+    """True at the wanted places whose next ``length`` bytes also start at another wanted place."""
+    strings = equal_starts(data, wanted, length) + 1
+    often = np.bincount(strings) > 1
+    often[:1] = False
+    return often[strings]

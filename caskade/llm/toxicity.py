@@ -102,6 +102,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_
     Labels say only whether a text is toxic. Its grade follows from how many
     different features typical of toxic texts it has: toxic texts above the
     median count as severe (2), the others as mild (1), clean ones as 0.
+    Where the bound makes the sample's share of toxic texts differ from that
+    of all labels, the thresholds are moved back by the difference in log odds.
     Without labelled toxic texts the model finds nothing toxic.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).dropna()
@@ -133,7 +135,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_
     grades = toxic.astype(int) + (toxic & (held > np.median(held[toxic])))
     used = np.isin(features, names)
     weights, thresholds = fit_ordinal(rows[used], np.searchsorted(names, features[used]), grades, len(names))
-    return SeverityModel(names, weights, thresholds)
+    labelled = dict(known.groupBy("_toxic").count().collect())
+    taken = {kind: n / min(n, sample_rows) for kind, n in labelled.items()}
+    return SeverityModel(names, weights, thresholds + np.log(taken.get(0, 1.0) / taken[1]))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:

@@ -28,6 +28,8 @@ SCALE = 64
 PIVOTS, ANNULI = 16, 4
 # Vectors of an annulus, and queries, that meet in one task.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 4096
+# Queries scored at a time, so that their scores against a full block take 32 MB.
+_SCORED = 512
 
 _KEYED = "vec_id long, vector binary, pivot int, distance double, norm long"
 
@@ -93,10 +95,10 @@ def _searched(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.Record
             queries, stored = i + np.flatnonzero(asks[i:j]), i + np.flatnonzero(~asks[i:j])
             if not len(queries) or not len(stored):
                 continue
-            scores = vectors[queries - i] @ vectors[stored - i].T
-            scores = np.where(ids[queries][:, None] == ids[stored][None, :], -np.inf, scores) \
-                if scores.dtype == np.float64 else scores
-            for query, own in zip(queries, scores, strict=True):
+            candidates = vectors[stored - i].T
+            scored = ((query, own) for at in range(0, len(queries), _SCORED)
+                      for query, own in zip(queries[at:at + _SCORED], vectors[queries[at:at + _SCORED] - i] @ candidates, strict=True))
+            for query, own in scored:
                 held = np.flatnonzero((own >= floor[query]) & (ids[stored] != ids[query]))
                 if len(held) > 4 * top:  # all that tie with the last place stay for the order by id
                     held = held[own[held] >= np.partition(own[held], -top)[-top]]

@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and works on what the stage before
 it kept: toxic documents go, one document of each group of near copies stays,
-passages that the rest still shares are cut out, secrets are masked, and the
-texts are tokenised and packed.
+passages that the rest still shares stay only where they stand first, secrets
+are masked, and the texts are tokenised and packed.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the strings of 200 bytes that occur more than once; characters stay whole."""
-    left = substrings.drop_repeated_strings(_wrapped(docs), whole_characters=True)
+    """Documents without the strings of 200 bytes that stand earlier in the corpus too; characters stay whole."""
+    left = substrings.drop_repeated_strings(_wrapped(docs), whole_characters=True, keep_first=True)
     return _with_text(left.select(F.col("kept").cast("string").alias("text"), F.col("row.row").alias("row")), docs)
 
 

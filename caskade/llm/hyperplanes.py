@@ -26,6 +26,8 @@ TABLES, PLANES = 24, 16
 MIN_COSINE = 0.98
 # Vectors of a bucket that one task compares with as many others.
 BLOCK_ROWS = 2048
+# Of these, compared with the whole other block at a time.
+_COMPARED = 256
 
 _SEED = 20_240_229
 
@@ -78,12 +80,13 @@ def _compared(min_cosine: float):
                 keys = matrix(rows.column("keys").slice(i, j - i), "<u2")
                 one = np.flatnonzero(~right[i:j]) if across[i] else np.arange(j - i)
                 two = np.flatnonzero(right[i:j]) if across[i] else one
-                a, b = np.nonzero(vectors[one] @ vectors[two].T >= min_cosine)
-                a, b = one[a], two[b]
-                if not across[i]:
-                    a, b = a[a < b], b[a < b]
-                earlier = keys[a, :table[i]] == keys[b, :table[i]]
-                a, b = a[~earlier.any(axis=1)], b[~earlier.any(axis=1)]
+                pairs = [(np.zeros(0, np.int64),) * 2]
+                for at in range(0, len(one), _COMPARED):
+                    a, b = np.nonzero(vectors[one[at:at + _COMPARED]] @ vectors[two].T >= min_cosine)
+                    a, b = one[at + a], two[b]
+                    first = (keys[a, :table[i]] != keys[b, :table[i]]).all(axis=1) & (across[i] | (a < b))
+                    pairs.append((a[first], b[first]))
+                a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
                 if not len(a):
                     continue
                 links = np.bincount(a, copies[i + b], j - i) + np.bincount(b, copies[i + a], j - i)

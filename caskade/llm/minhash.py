@@ -30,8 +30,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75  # of the union that two sets must share
 # 32 bands of 4 coordinates miss a pair of similarity 0.75 with a chance of 5 in a million.
 BANDS, ROWS = 32, 4
-# Members of a bucket outside its largest group, and others, that meet in one task.
-BLOCK_ROWS = 2048
+# Members of a bucket outside its largest group, and others, that meet in one task: so many texts, or so many shingles.
+BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 21
 
 _RING_PART = 1 << 16  # shingles ranked at a time, to stay in the processor's cache
 
@@ -162,32 +162,34 @@ def _linked_groups(percent: int, width: int):
     return run
 
 
-def _open_tasks(members: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+def _open_tasks(members: DataFrame, groups: DataFrame, block_rows: int, block_shingles: int) -> DataFrame:
     """Members of buckets that hold several groups, dealt to the tasks that compare them."""
     named = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("component"))
-    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        "bucket", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
+    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
     several = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"),
-        (F.sum("n") - F.max("n")).alias("outside")).filter("outside > 0")
-    count = lambda n: F.ceil(F.col(n) / block_rows)
-    numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+        F.max(F.struct("n", "component", "shingles")).alias("most"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+    blocks = lambda n, shingles: F.greatest(F.ceil(n / block_rows), F.ceil(shingles / block_shingles))
+    several = several.filter(F.col("n") > F.col("most.n")).select(
+        "bucket", F.col("most.component").alias("largest"), blocks(F.col("most.n"), F.col("most.shingles")).alias("inside"),
+        blocks(F.col("n") - F.col("most.n"), F.col("shingles") - F.col("most.shingles")).alias("outside"))
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     asks = F.col("component") != F.col("largest")
     dealt = named.join(several, "bucket").select(
-        "*", asks.alias("outer"), F.pmod(F.xxhash64("rep"), F.when(asks, count("outside")).otherwise(count("inside"))).alias("block"))
+        "*", asks.alias("outer"), F.pmod(F.xxhash64("rep"), F.when(asks, F.col("outside")).otherwise(F.col("inside"))).alias("block"))
     # (block of outer members, what it meets, number of that block, whether the row asks there)
     task = lambda outer, kind, other, ask: F.struct(outer.alias("a"), F.lit(kind).alias("kind"), other.alias("b"), ask.alias("asks"))
     own, yes, no = F.col("block"), F.lit(True), F.lit(False)
-    with_inner = F.transform(numbers(count("inside")), lambda k: task(own, "inner", k, yes))
-    with_outer = F.transform(numbers(count("outside")), lambda k: task(F.least(own, k), "outer", F.greatest(own, k), own <= k))
-    inner = F.transform(numbers(count("outside")), lambda k: task(k, "inner", own, no))
+    with_inner = F.transform(numbers("inside"), lambda k: task(own, "inner", k, yes))
+    with_outer = F.transform(numbers("outside"), lambda k: task(F.least(own, k), "outer", F.greatest(own, k), own <= k))
+    inner = F.transform(numbers("outside"), lambda k: task(k, "inner", own, no))
     return dealt.withColumn("at", F.explode(F.when(F.col("outer"), F.concat(with_inner, with_outer)).otherwise(inner))).select(
         F.xxhash64("bucket", "at.a", "at.kind", "at.b").alias("task"), "rep", "component", "at.asks")
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                     width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
-                    block_rows: int = BLOCK_ROWS) -> DataFrame:
+                    block_rows: int = BLOCK_ROWS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Per document: id, n_shingles and component, the smallest id reachable over links (itself included).
 
     Documents link when their sets of distinct ``width``-word shingles share
@@ -198,8 +200,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     docs = docs.filter(F.col(id_col).isNotNull())
     marks = written(signatures(docs, text_col, id_col, width), "signatures")
     own = marks.filter("n_shingles > 0")
-    same = own.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands"))
-    spread = same.select("rep", F.explode("bands").alias("bucket"))
+    same = own.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands"),
+                                     F.first("n_shingles").alias("n_shingles"))
+    spread = same.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.min("rep").alias("low"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = written(spread.join(shared, "bucket"), "buckets")
     wanted = members.select(F.col("rep").alias("id")).distinct()
@@ -208,7 +211,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
     stars = members.filter("rep > low").select(F.col("rep").alias("src"), F.col("low").alias("dst")).distinct()
     links = written(_confirmed(stars, texts, width, percent), "confirmed")
-    tasks = written(_open_tasks(members, connected_components(links), block_rows), "open")
+    tasks = written(_open_tasks(members, connected_components(links), block_rows, block_shingles), "open")
     more = (tasks.join(texts.withColumnRenamed("id", "rep"), "rep").repartition("task").sortWithinPartitions("task")
             .select("task", "rep", "component", "asks", "text").mapInArrow(_linked_groups(percent, width), "src long, dst long"))
     groups = connected_components(links.unionByName(more))

@@ -31,6 +31,8 @@ from caskade.llm.textbytes import mix64, utf8_buffer
 LENGTH = 200
 # Stretches of one anchor that a task takes.
 STRETCHES = 20_000
+# Parts into which the stretches of an anchor fall when it is looked up, at most 64.
+PARTS = 32
 
 _ANCHOR = 32
 _PLACES = 1 << 17  # places worked on at a time; their number fills the low bits of a ranked hash
@@ -213,10 +215,15 @@ def drop_repeated_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     texts = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), others)
     found = texts.filter(F.octet_length("text") >= length).select("id", "text").mapInArrow(
-        _anchored(length), "id long, start int, size int, anchor long, places int")
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("places").alias("all")).filter("all > 1")
+        _anchored(length), "id long, start int, size int, anchor long, places int").withColumn(
+        "part", F.pmod(F.xxhash64("start", "id"), F.lit(PARTS)).cast("int"))
+    # The bits of ``held`` tell in which parts an anchor occurs: a frequent one is looked up by many tasks, each with its part.
+    again = found.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("places").alias("all"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("held"))
+    again = again.filter("all > 1").select("anchor", "n", F.explode(F.filter(
+        F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("held", part) == 1)).alias("part"))
     parts = F.ceil(F.col("n") / stretches_each)
-    shared = found.join(again, "anchor").select(
+    shared = found.join(again, ["anchor", "part"]).select(
         "id", F.struct("start", "size",
                        F.xxhash64("anchor", F.pmod(F.xxhash64("id", "start"), parts)).alias("task"),
                        (parts > 1).alias("split")).alias("stretch"))

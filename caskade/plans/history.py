@@ -178,3 +178,25 @@ FROM (SELECT DISTINCT dataset_name, dataset_version FROM dataset_registry)
 LEFT JOIN used USING (dataset_name, dataset_version) LEFT JOIN serving ON serving.run_id = used.run_id
 GROUP BY ALL
 """
+
+FILTER_RUNS_SQL = f"SELECT * FROM ({RUN_LIST_SQL}) ORDER BY start_time DESC, run_id"
+
+RUN_METRICS_SQL = f"""
+WITH {LATEST_METRIC_CTE}
+SELECT run_id, map(list(metric_name), list(metric_value)) AS metrics FROM latest_metric GROUP BY run_id
+"""
+
+LATEST_PRODUCTION_MODELS_SQL = """
+SELECT r.run_id, r.model_name, r.model_version, r.deployment_stage, r.training_end_time,
+       coalesce(avg(m.metric_value) FILTER (m.metric_name = 'r2_score'), 0) AS r2_score,
+       coalesce(avg(m.metric_value) FILTER (m.metric_name = 'rmse'), 0) AS rmse,
+       coalesce(avg(m.metric_value) FILTER (m.metric_name = 'mae'), 0) AS mae
+FROM training_runs r LEFT JOIN metric_log m USING (run_id)
+WHERE r.deployment_stage = 'production' AND r.training_status = 'completed'
+GROUP BY ALL ORDER BY r.training_end_time DESC NULLS LAST, r.run_id
+"""
+
+LATEST_PRODUCTION_MODEL_SQL = f"""
+SELECT model_name, run_id, model_version, training_end_time, r2_score, rmse, mae FROM ({LATEST_PRODUCTION_MODELS_SQL})
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY training_end_time DESC NULLS LAST, run_id DESC) = 1
+"""

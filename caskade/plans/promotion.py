@@ -199,3 +199,16 @@ SELECT model_name, current_version, fallback_version, coalesce(a.n, 0) AS curren
        a.rmse AS current_rmse, b.rmse AS fallback_rmse, coalesce(a.rmse - b.rmse > 1e-9, false) AS rolled_back
 FROM cur LEFT JOIN back USING (model_name) LEFT JOIN live a ON a.run_id = c LEFT JOIN live b ON b.run_id = f
 """
+
+REGISTER_VERSIONS_SQL = """
+WITH last AS (SELECT run_id, arg_max(u, (called_at, update_id)) AS u FROM run_updates u
+              WHERE call = 'update_status' GROUP BY run_id),
+created AS (SELECT run_id, arg_min(u, (called_at, update_id)).model_name AS model_name FROM run_updates u
+            WHERE call = 'create_run' AND run_id NOT IN (SELECT run_id FROM training_runs) GROUP BY run_id),
+named AS (SELECT run_id, model_name FROM training_runs UNION ALL SELECT * FROM created),
+top AS (SELECT model_name, max(version) AS version FROM model_registry GROUP BY model_name)
+SELECT model_name, (coalesce(top.version, 0) + row_number() OVER (PARTITION BY model_name ORDER BY u.called_at, run_id))::INT
+         AS version, 'None' AS stage, run_id, u.called_at AS creation_time
+FROM last JOIN named USING (run_id) LEFT JOIN top USING (model_name)
+WHERE u.status = 'completed' AND model_name IS NOT NULL AND run_id NOT IN (SELECT run_id FROM model_registry)
+"""

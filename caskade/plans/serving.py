@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskade.operators import metrics, monitoring
+from caskade.session import saved
 from caskade.sources.store import open_store
 from caskade.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def ab_experiment(spark: SparkSession, tables_dir: str, control: str = "quality_
                   treatment: str = "quality_gb", start: datetime.datetime = datetime.datetime(2026, 3, 1),
                   days: int = 7, store: str | None = None) -> DataFrame:
     """Seven-day control/treatment comparison; the result is recorded."""
-    out = monitoring.ab_experiment(_log(spark, tables_dir), control, treatment, start, days)
+    out = saved(monitoring.ab_experiment(_log(spark, tables_dir), control, treatment, start, days), "arms")
     name = f"{control}_vs_{treatment}_{start:%Y%m%d}"
     record = out.groupBy().agg(
         F.to_json(F.collect_list(F.struct(*out.columns))).alias("results"),
@@ -108,6 +109,30 @@ SELECT model_name,
 FROM labelled GROUP BY model_name
 """
 
+BASELINE_COMPARISON_SQL = f"""
+SELECT model_name, r2_score, 0.0::DOUBLE AS baseline_r2, r2_score AS improvement,
+       coalesce(r2_score > 0, false) AS better_than_baseline
+FROM ({REGRESSION_METRICS_SQL})
+"""
+
+AB_EXPERIMENT_SQL = f"""
+WITH {LABELLED_CTE},
+p AS (SELECT CASE model_name WHEN 'quality_rf' THEN 'control' ELSE 'treatment' END AS arm, *,
+             power(actual_quality - predicted_quality, 2) AS squared
+      FROM labelled WHERE model_name IN ('quality_rf', 'quality_gb')
+        AND predicted_at >= TIMESTAMP '2026-03-01' AND predicted_at < TIMESTAMP '2026-03-08'),
+arms AS (SELECT arm, model_name, count(DISTINCT unit_id) AS units, count(*) AS n, avg(squared) AS mse,
+                CASE WHEN count(*) < 2 THEN NULL WHEN var_pop(actual_quality) = 0 THEN (avg(squared) = 0)::INT
+                     ELSE 1 - avg(squared) / var_pop(actual_quality) END AS r2, var_pop(squared) AS spread
+         FROM p GROUP BY ALL),
+test AS (SELECT max(mse) FILTER (arm = 'control') - max(mse) FILTER (arm = 'treatment') AS gap, sqrt(sum(spread / n)) AS error
+         FROM arms)
+SELECT arm, model_name, units, n, mse, r2, gap / nullif(error, 0) AS z,
+       CASE WHEN abs(gap / nullif(error, 0)) >= 1.96 THEN CASE WHEN gap < 0 THEN 'control' ELSE 'treatment' END
+            ELSE 'inconclusive' END AS winner
+FROM arms, test
+"""
+
 PREDICTION_ERRORS_SQL = f"""
 WITH {LABELLED_CTE}
 SELECT prediction_id, actual_quality::DOUBLE AS actual, predicted_quality AS predicted,

@@ -18,6 +18,7 @@ from caskade.operators import drift, features, models, quality, split
 from caskade.operators.importance import permutation_importance
 from caskade.operators.metrics import regression_metrics
 from caskade.operators.tracking import RUN_COLUMNS
+from caskade.plans.profiling import DEDUPLICATE_SAMPLES_SQL
 from caskade.plans.requests import KNOWN_MODELS, request_verdicts
 from caskade.schema import CHECKED_COLUMNS, DEFAULT_SEED, FEATURES, LABEL, REFERENCE_FILE
 from caskade.session import checkpoint_root, saved, scratch_path
@@ -188,9 +189,8 @@ def score_requests_job(spark: SparkSession, tables_dir: str, fitted: dict | None
     scored = score_by_model(records, fitted, ["request_id", "record_index", "received_at"]).select(
         "request_id", "record_index", "received_at", "model_used", "prediction")
     ts = open_store(spark, out)
-    ts.append_new("predictions", scored, ["request_id", "record_index"])
     ts.append_new("rejected_requests", rejected, ["request_id"])
-    return scored
+    return ts.append_new("predictions", scored, ["request_id", "record_index"])
 
 
 def tune(spark: SparkSession, train: DataFrame, kind: str, grid: dict | None = None, folds: int = 10,
@@ -406,3 +406,13 @@ def drift_retraining_job(spark: SparkSession, tables_dir: str, store: str | None
         raise
     return spark.createDataFrame([(name, sizes[name], t.metrics["test_samples"], *[t.metrics[m] for m in ("r2_score", "rmse", "mae")],
                                    (name == "retrained") == better) for name, t in tuned.items()], schema)
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the scaled samples are.
+_MOMENTS = ", ".join(f"avg({f}) AS mean_{f}, coalesce(nullif(stddev_pop({f}), 0), 1) AS std_{f}" for f in FEATURES)
+STANDARD_SCALE_SQL = f"""
+WITH eligible AS (SELECT * FROM ({DEDUPLICATE_SAMPLES_SQL})
+                  WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in CHECKED_COLUMNS)}),
+moments AS (SELECT {_MOMENTS} FROM eligible WHERE source_file = '{REFERENCE_FILE}')
+SELECT sample_id, {", ".join(f"({f} - mean_{f}) / std_{f} AS {f}" for f in FEATURES)}, {LABEL} FROM eligible, moments
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from caskade.plans import history, profiling, promotion, serving, tracking
+from caskade.plans import history, profiling, promotion, serving, tracking, training
 from tests.helpers import assert_same_rows, duck
 
 # (query, reference SQL, key columns, row order matters, columns compared or None for all)
@@ -31,6 +31,13 @@ CASES = {
     "workflow_run_history": (serving.workflow_run_history, serving.WORKFLOW_RUN_HISTORY_SQL, ["dag_id", "dag_run_id"], False, None),
     "curate_samples_job": (profiling.curate_samples_job, profiling.CURATE_SAMPLES_SQL, ["sample_id"], False, None),
     "rollback_models_job": (promotion.rollback_models_job, promotion.ROLLBACK_MODELS_SQL, ["model_name"], False, None),
+    "baseline_comparison": (serving.baseline_comparison, serving.BASELINE_COMPARISON_SQL, ["model_name"], False, None),
+    "ab_experiment": (serving.ab_experiment, serving.AB_EXPERIMENT_SQL, ["arm"], False, None),
+    "standard_scale": (training.standard_scale, training.STANDARD_SCALE_SQL, ["sample_id"], False, None),
+    "register_versions": (promotion.register_versions, promotion.REGISTER_VERSIONS_SQL, ["run_id"], False, None),
+    "filter_runs": (history.filter_runs, history.FILTER_RUNS_SQL, ["run_id"], True, None),
+    "latest_production_models": (history.latest_production_models, history.LATEST_PRODUCTION_MODELS_SQL, ["run_id"], True, None),
+    "latest_production_model": (history.latest_production_model, history.LATEST_PRODUCTION_MODEL_SQL, ["model_name"], False, None),
     "upsert_runs": (tracking.upsert_runs, tracking.UPSERT_RUNS_SQL, ["run_id"], False, None),
     "update_run_status": (tracking.update_run_status, tracking.UPDATE_RUN_STATUS_SQL, ["run_id"], False, None),
     "link_lineage": (tracking.link_lineage, tracking.LINK_LINEAGE_SQL, ["lineage_id"], False, None),
@@ -77,3 +84,18 @@ def test_register_datasets_folds_first_and_last_calls(spark, medium_dir):
     assert_same_rows(actual, expected, ["dataset_name", "dataset_version"],
                      columns=["dataset_id", "dataset_name", "dataset_version", "dataset_path", "size_text",
                               "rows_text", "column_count", "hash_text", "created_at"])
+
+
+def test_run_metrics_hold_the_latest_values(spark, medium_dir):
+    expected = duck(medium_dir, history.RUN_METRICS_SQL)
+    assert {r.run_id: r.metrics for r in history.run_metrics(spark, medium_dir).collect()} == dict(
+        zip(expected["run_id"], map(dict, expected["metrics"]), strict=True))
+
+
+def test_runs_of_one_experiment_between_dates(spark, medium_dir):
+    first = history.runs_table(spark, medium_dir).orderBy("start_time", "run_id").first()
+    day = first.start_time.date()
+    chosen = history.filter_runs(spark, medium_dir, [first.experiment_name], day, day).collect()
+    expected = duck(medium_dir, f"""SELECT run_id FROM ({history.RUN_LIST_SQL}) WHERE experiment_name = '{first.experiment_name}'
+                                    AND start_time::DATE = DATE '{day}' ORDER BY start_time DESC, run_id""")
+    assert [r.run_id for r in chosen] == list(expected["run_id"])

@@ -143,3 +143,14 @@ def test_registry_moves_are_always_written(spark, small_dir, scratch):
     assert promotion.stage_transitions(spark, small_dir, "direct", scratch).count() > 0
     assert promotion.stage_transitions(spark, small_dir, "direct", scratch).count() == 0
     assert store.latest_snapshot("model_registry").count() <= before
+
+
+def test_boosting_has_no_more_tasks_than_its_rows_need(spark, monkeypatch):
+    class Counted:
+        def fit(self, frame):
+            return frame.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "pipeline_for", lambda *_: Counted())
+    monkeypatch.setattr(models, "BOOSTING_PART_ROWS", 40)
+    rows = spark.range(100).selectExpr("id AS sample_id", "1 AS quality")
+    assert models.fit(rows, "gb") == 3

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from caskade.llm.schemas import extended
 from caskade.llm.textbytes import letters, lower_ascii, span_hashes, text_blocks, utf8_buffer, word_bounds
+from caskade.session import saved
 
 # Labelled texts of each kind, toxic and clean, that the model is fitted on at most.
 SAMPLE_ROWS = 4000
@@ -82,17 +83,14 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_col
     return params[:n_columns], params[n_columns] + np.concatenate(([0.0], np.cumsum(gaps)))
 
 
-def _telling(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features whose share of texts differs between the kinds, and which way."""
-    names, column = np.unique(features, return_inverse=True)
-    n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    in_toxic = np.bincount(column, toxic[rows], len(names))
-    in_all = np.bincount(column, minlength=len(names))
-    pooled = in_all / (n_toxic + n_clean)
-    spread = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9) * (1 / n_toxic + 1 / n_clean))
-    score = (in_toxic / n_toxic - (in_all - in_toxic) / n_clean) / spread
-    return names[(in_all >= _LEAST_TEXTS) & (np.abs(score) >= _LEAST_SCORE)], names[
-        (in_all >= _LEAST_TEXTS) & (score >= _LEAST_SCORE)]
+def _telling(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Features whose share of texts differs between the kinds, and whether they speak for toxicity."""
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("n_toxic")).filter(F.col("n") >= _LEAST_TEXTS)
+    pooled = F.col("n") / (n_toxic + n_clean)
+    spread = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(1e-9)) * (1 / n_toxic + 1 / max(1, n_clean)))
+    score = (F.col("n_toxic") / n_toxic - (F.col("n") - F.col("n_toxic")) / max(1, n_clean)) / spread
+    return counts.filter(F.abs(score) >= _LEAST_SCORE).select("feature", (score > 0).alias("hostile"))
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -115,26 +113,37 @@ def fit_severity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_
             data, offsets = utf8_buffer(batch.column(0))
             for i, j in text_blocks(offsets):
                 features, text = text_features(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-                own = [np.unique(features[text == k]).tobytes() for k in range(j - i)]
+                own = [np.unique(features[text == k]).view(np.int64) for k in range(j - i)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own, pa.binary()), batch.column(1).slice(i, j - i)], ["features", "toxic"])
+                    [pa.array(own, pa.list_(pa.int64())), batch.column(1).slice(i, j - i)], ["features", "toxic"])
 
-    sample = docs.join(F.broadcast(picked[0].unionByName(picked[1])), F.col(id_col) == F.col("_id")).select(
+    # Written, as the features are first counted and then picked from: only telling ones come to the driver.
+    sample = saved(docs.join(F.broadcast(picked[0].unionByName(picked[1])), F.col(id_col) == F.col("_id")).select(
         F.col(text_col).alias("text"), F.col("_toxic").alias("toxic")).mapInArrow(
-        run, "features binary, toxic int").toPandas()
-    toxic = sample["toxic"].to_numpy(dtype=int) == 1
+        run, "features array<bigint>, toxic int"), "labelled-features")
+    sizes = dict(sample.groupBy("toxic").count().collect())
     nothing = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 500.0))
-    if not toxic.any():
+    if not sizes.get(1):
         return nothing
-    own = [np.frombuffer(x, np.uint64) for x in sample["features"]]
-    features, rows = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
-    names, hostile = _telling(features, rows, toxic)
-    if not len(names):
+    telling = _telling(sample, sizes[1], sizes.get(0, 0)).toPandas()
+    if not len(telling):
         return nothing
+    names = np.sort(telling["feature"].to_numpy(np.int64).view(np.uint64))
+    hostile = telling.loc[telling["hostile"], "feature"].to_numpy(np.int64).view(np.uint64)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [x.values.to_numpy().view(np.uint64) for x in batch.column(0)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[np.isin(x, names)].tobytes() for x in lists], pa.binary()), batch.column(1)], ["features", "toxic"])
+
+    used = sample.mapInArrow(pick, "features binary, toxic int").toPandas()
+    toxic = used["toxic"].to_numpy(dtype=int) == 1
+    own = [np.frombuffer(x, np.uint64) for x in used["features"]]
+    features, rows = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
     held = np.bincount(rows, np.isin(features, hostile), len(own))
     grades = toxic.astype(int) + (toxic & (held > np.median(held[toxic])))
-    used = np.isin(features, names)
-    weights, thresholds = fit_ordinal(rows[used], np.searchsorted(names, features[used]), grades, len(names))
+    weights, thresholds = fit_ordinal(rows, np.searchsorted(names, features), grades, len(names))
     labelled = dict(known.groupBy("_toxic").count().collect())
     taken = {kind: n / min(n, sample_rows) for kind, n in labelled.items()}
     return SeverityModel(names, weights, thresholds + np.log(taken.get(0, 1.0) / taken[1]))

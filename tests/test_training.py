@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,23 @@ def test_boosting_together_equals_single_fits(folds):
         assert models.evaluate(scored)["r2_score"] == pytest.approx(together[fold], abs=0.1)
 
 
+def test_sums_of_children_follow_from_the_smaller_one():
+    rng = np.random.default_rng(5)
+    bins, residual = rng.integers(0, boosting.BINS, (5, 50_000)).astype(np.uint8), rng.normal(size=50_000)
+    pairs = bins[::2].astype(np.uint16) * boosting.BINS
+    pairs[:2] += bins[1::2]
+    node, split = np.zeros(50_000, int), None
+    for level in range(4):
+        plain = boosting._node_sums(bins.T, node, residual, 1 << level)
+        sums = boosting._child_sums(bins, pairs, node, residual, sums, *split) if split else boosting._pair_sums(
+            bins, pairs, slice(len(node)), node, residual, 1)
+        assert np.allclose(sums, plain, atol=1e-8) and (sums[1] == plain[1]).all()
+        split = boosting._best_splits(sums)[:2]
+        below = boosting._lower(bins, node, *split)
+        assert (below == boosting._below(bins.T, node, *split)).all()
+        node = below
+
+
 def test_constant_features_and_few_folds(spark):
     rows = spark.createDataFrame([(i % 2, 1.0, float(i % 5), float(i % 5)) for i in range(60)], "fold int, a double, b double, label double")
     point = {"n_estimators": 20, "learning_rate": 0.5, "max_depth": 3, "n_components": 2}

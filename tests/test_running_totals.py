@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from caskade.functions.distribution import exact_quantiles, running_totals
-from caskade.operators import promotion
+from caskade.operators import promotion, quality
 from caskade.plans import promotion as jobs
 from caskade.sources.store import TrackingStore
 
@@ -33,6 +33,14 @@ def test_quantiles_match_numpy(spark):
     assert got.p25 == pytest.approx(np.quantile(values, 0.25)) and got.p90 == pytest.approx(np.quantile(values, 0.9))
 
 
+def test_different_values_are_counted_with_the_quantiles(spark):
+    rows = spark.createDataFrame([("f", v, None) for v in (1.0, 1.0, 2.0, None, float("nan"))], "source_file string, a double, b double")
+    longf = rows.filter("a < 5").selectExpr("source_file", "a value")
+    assert exact_quantiles(longf, ["source_file"], {"median": 0.5}).first().unique_count == 2
+    stats = {r.feature: r for r in quality.feature_statistics_by_file(rows, ["a", "b"]).collect()}
+    assert [(stats[c].median, stats[c].null_count, stats[c].unique_count) for c in "ab"] == [(1.0, 2, 2), (None, 5, 0)]
+
+
 def test_new_versions_count_on_in_order_of_end_time(spark):
     runs = spark.createDataFrame(
         [("r3", "m", "completed", "2026-01-03"), ("r2", "m", "completed", None), ("r1", "m", "failed", "2026-01-01"),
